@@ -14,7 +14,9 @@ def duck(root: str, sql: str) -> pd.DataFrame:
     for name in os.listdir(root):
         if name.endswith(".parquet"):
             con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(root, name)}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return pd.DataFrame.from_records(cur.fetchall(), columns=names)
 
 
 def _norm(v, digits):
