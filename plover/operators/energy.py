@@ -143,3 +143,14 @@ def story_payload(df: DataFrame, chapter: str = "overview", focus: str = "mix",
                        F.lit(focus).alias("focus"), F.lit(chapter).alias("chapter"), meta.alias("meta"))
     return one.select("country", "year",
                       F.to_json(payload, {"ignoreNullFields": "false"}).alias("payload"))
+
+
+def decade_means(df: DataFrame) -> DataFrame:
+    """Mean co2, primary energy and rescaled mix per (country, decade)."""
+    one = one_row_per_entity_year(clean_energy(df))
+    return (one.groupBy("country", decade("year").alias("decade"))
+               .agg(F.count(F.lit(1)).alias("n_years"), F.avg("co2").alias("co2_mean"),
+                    F.avg("primary_energy_consumption").alias("primary_energy_mean"),
+                    F.avg(mix_pct("fossil_share")).alias("fossil_pct_mean"),
+                    F.avg(mix_pct("renewables_share")).alias("renewables_pct_mean"),
+                    F.avg(mix_pct("nuclear_share")).alias("nuclear_pct_mean")))

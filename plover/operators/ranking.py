@@ -7,6 +7,12 @@ locally with ``monotonically_increasing_id`` (partition id in the high bits,
 position in the low 33 bits), and shifted by the row count of all earlier
 partitions. The offset table has one row per partition, so broadcasting it is
 always safe.
+
+The numbered rows are materialised once with a reliable ``checkpoint`` before
+the per-partition counts are taken: a range shuffle samples its bounds with a
+seed tied to its input, so two separately planned copies of it (one pruned to
+the counting columns) could disagree. Reading positions and offsets from the
+same stored rows keeps them consistent and survives executor loss.
 """
 
 from __future__ import annotations
@@ -14,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plover.session import ensure_checkpoint_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -36,10 +44,12 @@ def with_row_number(df: DataFrame, order: list[str | Column], out_col: str,
     numbering is deterministic and a recomputed partition gets the same ids.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(parts, *order)
                 .sortWithinPartitions(*order)
-                .withColumn("_mid", F.monotonically_increasing_id()))
+                .withColumn("_mid", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
     ranged = ranged.withColumn("_pid", F.shiftright(F.col("_mid"), 33))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

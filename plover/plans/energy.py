@@ -80,3 +80,26 @@ def energy_story_payload(spark: SparkSession, root: str, chapter: str = "overvie
     """Per entity and year, the nested JSON payload of the 3D energy story."""
     return E.story_payload(read_table(spark, root, "energy_emissions"), chapter=chapter,
                            focus=focus, updated_at=updated_at)
+
+
+def energy_decade_means(spark: SparkSession, root: str) -> DataFrame:
+    """Per entity and decade: mean emissions, energy use and rescaled mix.
+
+    Built on one row per (country, year) (greatest co2), so revised years
+    count once; means ignore missing values.
+    """
+    return E.decade_means(read_table(spark, root, "energy_emissions"))
+
+
+ENERGY_DECADE_MEANS_SQL = f"""
+WITH one AS ({_ONE_ROW_SQL}),
+w AS (SELECT country, coalesce(CAST(CAST(floor(year / 10) * 10 AS BIGINT) AS VARCHAR) || 's', 'NA') AS decade,
+             co2, pec, CASE WHEN f + r + n <> 0 THEN f * 100 / (f + r + n) END AS fossil_pct,
+             CASE WHEN f + r + n <> 0 THEN r * 100 / (f + r + n) END AS renewables_pct,
+             CASE WHEN f + r + n <> 0 THEN n * 100 / (f + r + n) END AS nuclear_pct
+      FROM one)
+SELECT country, decade, CAST(count(*) AS BIGINT) AS n_years, avg(co2) AS co2_mean,
+       avg(pec) AS primary_energy_mean, avg(fossil_pct) AS fossil_pct_mean,
+       avg(renewables_pct) AS renewables_pct_mean, avg(nuclear_pct) AS nuclear_pct_mean
+FROM w GROUP BY country, decade
+"""

@@ -16,6 +16,7 @@ CASES = [
     (energy.emissions_timeline, energy.EMISSIONS_TIMELINE_SQL),
     (energy.energy_kpis, energy.ENERGY_KPIS_SQL),
     (energy.energy_mix_long, energy.ENERGY_MIX_LONG_SQL),
+    (energy.energy_decade_means, energy.ENERGY_DECADE_MEANS_SQL),
     (outbreaks.outbreak_map_layer, outbreaks.OUTBREAK_MAP_LAYER_SQL),
     (outbreaks.outbreak_map_center, outbreaks.OUTBREAK_MAP_CENTER_SQL),
     (catalog.catalog_collection_search, catalog.CATALOG_COLLECTION_SEARCH_SQL),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -118,3 +119,13 @@ def test_cox_recovers_planted_effects(spark, data_root):
     assert out["comorbidity_index"] == pytest.approx(0.25, abs=0.08)
     assert out["prior_admissions"] == pytest.approx(0.2, abs=0.08)
     assert out["length_of_stay"] == pytest.approx(0.0, abs=0.05)
+
+
+def test_readmission_models_quality(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "sf0.01")
+    out = {r.model: r for r in hospital.readmission_models(spark, root, str(tmp_path / "m")).collect()}
+    assert set(out) == {"logistic", "random_forest", "boosted"}
+    assert out["logistic"].auc >= 0.64
+    assert all(r.auc >= 0.58 for r in out.values())
+    n = spark.read.parquet(os.path.join(root, "admissions.parquet")).count()
+    assert all(r.n_test == math.ceil(0.25 * n) for r in out.values())
