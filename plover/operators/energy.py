@@ -46,13 +46,15 @@ def clean_energy(df: DataFrame) -> DataFrame:
     return df.withColumns({c: nan_to_null(F.col(c).try_cast("double")) for c in METRICS + SHARES})
 
 
-def one_row_per_entity_year(df: DataFrame) -> DataFrame:
+def one_row_per_entity_year(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Keep, per (country, year), the row with the greatest co2 (null lowest).
 
     A single aggregation with partial (map-side) aggregation: ``max_by`` over
-    the whole row ordered by (co2 present, co2).
+    the kept columns as one struct (so they come from the same row) ordered
+    by (co2 present, co2). Only ``keep`` (default: all) and co2 are read.
     """
-    cols = [c for c in df.columns if c not in ("country", "year")]
+    cols = keep if keep is not None else [c for c in df.columns if c not in ("country", "year")]
+    cols = cols + ([] if "co2" in cols else ["co2"])
     order = F.struct(F.col("co2").isNotNull(), F.col("co2"))
     picked = (df.groupBy("country", "year")
                 .agg(F.max_by(F.struct(*cols), order).alias("_row")))
@@ -83,7 +85,7 @@ def emissions_timeline(df: DataFrame, pattern: str, min_year: int = 1960) -> Dat
 
 def energy_kpis(df: DataFrame) -> DataFrame:
     """Headline figures per entity and year."""
-    one = one_row_per_entity_year(clean_energy(df))
+    one = one_row_per_entity_year(clean_energy(df), ["primary_energy_consumption", "renewables_share"])
     return one.select("country", "year",
                       F.col("primary_energy_consumption").alias("total_energy"),
                       F.col("renewables_share").alias("pct_renewables"), "co2")
@@ -102,7 +104,7 @@ def mix_pct(share: str | Column) -> Column:
 
 def energy_mix_long(df: DataFrame) -> DataFrame:
     """Energy mix per entity and year in long form (energy, pct)."""
-    one = one_row_per_entity_year(clean_energy(df))
+    one = one_row_per_entity_year(clean_energy(df), SHARES)
     wide = one.select("country", "year", *[mix_pct(f"{e}_share").alias(e) for e in ENERGIES])
     return wide.unpivot(["country", "year"], ENERGIES, "energy", "pct")
 
@@ -129,7 +131,7 @@ def story_payload(df: DataFrame, chapter: str = "overview", focus: str = "mix",
     are null (kept in the JSON).
     """
     keys = chapter_energies(chapter, energies)
-    one = one_row_per_entity_year(clean_energy(df))
+    one = one_row_per_entity_year(clean_energy(df), SHARES + ["primary_energy_consumption"])
     series = F.array(*[
         F.struct(F.lit(k).alias("key"), F.lit(ENERGY_LEGEND[k][0]).alias("label"),
                  mix_pct(f"{k}_share").alias("value_pct"), F.lit(ENERGY_LEGEND[k][1]).alias("color"))
@@ -147,7 +149,7 @@ def story_payload(df: DataFrame, chapter: str = "overview", focus: str = "mix",
 
 def decade_means(df: DataFrame) -> DataFrame:
     """Mean co2, primary energy and rescaled mix per (country, decade)."""
-    one = one_row_per_entity_year(clean_energy(df))
+    one = one_row_per_entity_year(clean_energy(df), SHARES[:3] + ["primary_energy_consumption"])
     return (one.groupBy("country", decade("year").alias("decade"))
                .agg(F.count(F.lit(1)).alias("n_years"), F.avg("co2").alias("co2_mean"),
                     F.avg("primary_energy_consumption").alias("primary_energy_mean"),

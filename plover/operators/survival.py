@@ -16,19 +16,25 @@ Z95 = 1.959964
 
 
 def _km_counts(df: DataFrame, duration: str, event: str, by: str | None) -> DataFrame:
-    """Rows and events per (group, time), plus an overall curve with group null."""
+    """Rows and events per (group, time), plus an overall curve with group null.
+
+    One scan and one aggregation with grouping sets: (group, time) and
+    (time) give the group and overall counts; (group) and () only mark each
+    curve's existence and become its time-0 row with no rows or events.
+    """
     base = df.select((F.col(by) if by else F.lit(None).cast("string")).alias("grp"),
                      F.col(duration).cast("double").alias("t"),
                      (F.col(event) == 1).cast("long").alias("e"))
-    per = base.groupBy("grp", "t").agg(F.count(F.lit(1)).alias("n"), F.sum("e").alias("events"))
-    curves = per
-    if by:
-        overall = per.groupBy("t").agg(F.sum("n").alias("n"), F.sum("events").alias("events"))
-        curves = per.unionByName(overall.withColumn("grp", F.lit(None).cast("string")))
-    start = curves.select("grp").distinct().select(
-        "grp", F.lit(0.0).alias("t"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("events"))
-    return (curves.unionByName(start).groupBy("grp", "t")
-                  .agg(F.sum("n").alias("n"), F.sum("events").alias("events")))
+    sets = [["grp", "t"], ["t"], ["grp"], []] if by else [["t"], []]
+    counted = base.groupingSets(sets, "grp", "t").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("e").alias("events"), F.grouping_id().alias("_gid"))
+    per_group_total = F.col("_gid").isin(1, 3)
+    rows = counted.select(
+        F.when(F.col("_gid") >= 2, F.lit(None).cast("string")).otherwise(F.col("grp")).alias("grp"),
+        F.when(per_group_total, F.lit(0.0)).otherwise(F.col("t")).alias("t"),
+        F.when(per_group_total, F.lit(0)).otherwise(F.col("n")).cast("long").alias("n"),
+        F.when(per_group_total, F.lit(0)).otherwise(F.col("events")).cast("long").alias("events"))
+    return rows.groupBy("grp", "t").agg(F.sum("n").alias("n"), F.sum("events").alias("events"))
 
 
 def kaplan_meier(df: DataFrame, duration: str, event: str, by: str | None = None,
@@ -58,9 +64,14 @@ def kaplan_meier(df: DataFrame, duration: str, event: str, by: str | None = None
                         "survival", band(1).alias("ci_lower"), band(-1).alias("ci_upper"))
 
 
-def median_survival(curves: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Smallest curve time with survival at or below ``threshold`` per curve."""
-    return curves.groupBy("grp").agg(F.min(F.when(F.col("survival") <= threshold, F.col("t"))).alias("median_time"))
+def median_survival(curves: DataFrame, threshold: float = 0.5, tol: float = 1e-9) -> DataFrame:
+    """Smallest curve time with survival at or below ``threshold`` per curve.
+
+    A survival of exactly the threshold, computed as a running product of
+    fractions, may land a rounding error above it; ``tol`` absorbs that.
+    """
+    hit = F.col("survival") <= threshold + tol
+    return curves.groupBy("grp").agg(F.min(F.when(hit, F.col("t"))).alias("median_time"))
 
 
 def feature_auc(df: DataFrame, features: list[str], label: str) -> DataFrame:
