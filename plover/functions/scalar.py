@@ -46,3 +46,23 @@ def dot(a: str | Column, b: str | Column) -> Column:
     """Dot product of two equal-length arrays."""
     return F.aggregate(F.zip_with(_col(a), _col(b), lambda x, y: x.cast("double") * y.cast("double")),
                        F.lit(0.0), lambda acc, x: acc + x)
+
+
+def sigmoid(x: str | Column) -> Column:
+    """Logistic function."""
+    return 1.0 / (1.0 + F.exp(-_col(x)))
+
+
+def decide(p: str | Column, threshold: float = 0.5) -> Column:
+    """1 when the probability is at least the threshold, else 0."""
+    return (_col(p) >= threshold).cast("int")
+
+
+def log_target(y: str | Column) -> Column:
+    """log(1 + y), the optional target transform of price models."""
+    return F.log1p(_col(y))
+
+
+def unlog(y: str | Column) -> Column:
+    """Inverse of ``log_target``."""
+    return F.expm1(_col(y))

@@ -50,3 +50,19 @@ def rank_intents(queries: DataFrame, centroids: DataFrame, k: int = 5, id_col: s
     return out.select(id_col, (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_e.label").alias(label),
                       F.col("_e.score").alias("score"),
                       (F.exp(F.col("_e.score") - F.col("_top")) / F.col("_den")).alias("prob"))
+
+
+def answer_for_intent(predictions: DataFrame, answers: DataFrame, label: str = "label", id_col: str = "id",
+                      answer: str = "answer") -> DataFrame:
+    """Attach each predicted intent's stored answer, or '' when it has none.
+
+    An intent's answer is its first non-null answer by id (one aggregation);
+    the answer table has one row per intent after that, and is broadcast
+    only after a size check.
+    """
+    from plover.operators.ranking import broadcast_if_small
+
+    stored = (answers.where(F.col(answer).isNotNull())
+                     .groupBy(label).agg(F.min_by(answer, id_col).alias("_answer")))
+    return (predictions.join(broadcast_if_small(stored), label, "left")
+                       .withColumn(answer, F.coalesce("_answer", F.lit(""))).drop("_answer"))

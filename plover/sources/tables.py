@@ -58,3 +58,19 @@ def require_columns(df: DataFrame, required: list[str], fold_case: bool = False)
     if missing:
         raise ValueError(f"missing required column(s): {', '.join(missing)}")
     return df
+
+
+def read_any(spark: SparkSession, path: str) -> DataFrame:
+    """JSON when the name ends in ``.json`` (an array of records or one record
+    per line), else header CSV; types are read as text and coerced later."""
+    if path.lower().endswith(".json"):
+        return spark.read.option("multiLine", True).json(path)
+    return spark.read.option("header", True).option("escape", '"').csv(path)
+
+
+def first_non_empty(*sources: DataFrame) -> DataFrame | None:
+    """The first source that has at least one row (each checked with ``isEmpty``)."""
+    for df in sources:
+        if df is not None and not df.isEmpty():
+            return df
+    return None

@@ -62,3 +62,12 @@ def test_linear_head_accuracy(spark, data_root, tmp_path):
     base = (nearest == test.label.to_numpy()).mean()
     assert acc >= base - 0.02
     assert spark.read.parquet(os.path.join(out, "loss_history")).count() > 1
+
+
+def test_answer_for_intent(spark):
+    # Made-up intents and answers for the test.
+    answers = spark.createDataFrame([(1, 5, None), (2, 5, "hello"), (3, 5, "later"), (4, 6, None)],
+                                    "id long, label int, answer string")
+    preds = spark.createDataFrame([(10, 5), (11, 6), (12, 7)], "vec_id long, label int")
+    got = {r.vec_id: r.answer for r in E.answer_for_intent(preds, answers).collect()}
+    assert got == {10: "hello", 11: "", 12: ""}
