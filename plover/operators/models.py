@@ -20,6 +20,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+ROWS_PER_PARTITION = 200_000
+
+
+def sized_for_training(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> tuple[DataFrame, int]:
+    """Persist training rows in partitions of about ``rows_per_partition`` rows.
+
+    Iterative learners run one job per step; on small tables the task
+    overhead of many near-empty partitions dominates, on large tables the
+    partition count grows with the rows. Returns the persisted frame and
+    its row count.
+    """
+    n = df.count()
+    parts = max(1, -(-n // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    sized = df.coalesce(parts) if parts < current else df.repartition(parts)
+    return sized.persist(), n
+
+
 def _n_and_std(df: DataFrame, label: str) -> tuple[int, float]:
     row = df.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp(label).alias("s")).collect()[0]
     return int(row.n), float(row.s or 0.0)
@@ -43,8 +61,7 @@ def boosted_regressor(n_trees: int, depth: int, rate: float, features: str = "fe
                       label: str = "label", seed: int = 42) -> GBTRegressor:
     """Gradient-boosted regression trees with squared loss."""
     return GBTRegressor(featuresCol=features, labelCol=label, maxIter=n_trees, maxDepth=depth, stepSize=rate,
-                        lossType="squared", seed=seed, maxBins=64, maxMemoryInMB=1024, cacheNodeIds=True,
-                        checkpointInterval=10)
+                        lossType="squared", seed=seed, maxBins=64, maxMemoryInMB=1024, checkpointInterval=10)
 
 
 def forest_regressor(n_trees: int, features: str = "features", label: str = "label",
@@ -75,7 +92,7 @@ def boosted_classifier(n_trees: int = 400, depth: int = 5, rate: float = 0.05, f
     """Boosted trees with 90% row subsampling and 90% features per split."""
     return GBTClassifier(featuresCol=features, labelCol=label, maxIter=n_trees, maxDepth=depth, stepSize=rate,
                          subsamplingRate=0.9, featureSubsetStrategy="0.9", seed=seed, maxMemoryInMB=1024,
-                         cacheNodeIds=True, checkpointInterval=10)
+                         checkpointInterval=10)
 
 
 def rmse_per_iteration(model, df: DataFrame) -> list[float]:
