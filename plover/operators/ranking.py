@@ -63,3 +63,29 @@ def dense_index(df: DataFrame, key: str, out_col: str) -> DataFrame:
     """Distinct non-null values of ``key`` with their 0-based rank in binary order."""
     keys = df.select(key).where(F.col(key).isNotNull()).distinct()
     return with_row_number(keys, [F.col(key)], out_col)
+
+
+def with_running_sum(df: DataFrame, order: list[str | Column], value_col: str, out_col: str,
+                     num_partitions: int | None = None) -> DataFrame:
+    """Add ``out_col`` = sum of ``value_col`` over all rows strictly before each row in ``order``.
+
+    Same scheme as ``with_row_number``: range partitions in order, a
+    checkpoint, per-partition totals turned into offsets (one row per
+    partition), and a running sum inside each partition. ``order`` must be
+    a total order.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(parts, *order)
+                .sortWithinPartitions(*order)
+                .withColumn("_mid", F.monotonically_increasing_id())
+                .checkpoint(eager=True)
+                .withColumn("_pid", F.shiftright(F.col("_mid"), 33)))
+    totals = ranged.groupBy("_pid").agg(F.sum(value_col).alias("_t"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    local = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.join(F.broadcast(offsets), "_pid")
+                  .withColumn(out_col, F.coalesce(F.sum(value_col).over(local), F.lit(0)) + F.col("_off"))
+                  .drop("_mid", "_pid", "_off"))

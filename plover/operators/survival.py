@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plover.operators.metrics import auc_from_counts
+
 Z95 = 1.959964
 
 
@@ -78,8 +80,8 @@ def feature_auc(df: DataFrame, features: list[str], label: str) -> DataFrame:
     """AUC of each numeric feature as a score for a 0/1 label.
 
     Ties count half. Aggregates to one row per (feature, distinct value)
-    with positive and negative counts, then a running sum of negatives over
-    the ordered values of each feature.
+    with positive and negative counts, then a distributed running sum of
+    negatives over the ordered values (see ``metrics.auc_from_counts``).
     """
     long = df.select(F.col(label).alias("_y"),
                      F.explode(F.array(*[F.struct(F.lit(f).alias("feature"),
@@ -87,14 +89,7 @@ def feature_auc(df: DataFrame, features: list[str], label: str) -> DataFrame:
                       .alias("_kv")).select("_y", "_kv.*").where(F.col("value").isNotNull())
     per = long.groupBy("feature", "value").agg(
         F.count(F.when(F.col("_y") == 1, 1)).alias("pos"), F.count(F.when(F.col("_y") == 0, 1)).alias("neg"))
-    below = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    scored = per.withColumn("_neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    agg = scored.groupBy("feature").agg(
-        F.sum(F.col("pos") * (F.col("_neg_below") + 0.5 * F.col("neg"))).alias("_wins"),
-        F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
-    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-                 F.col("_wins") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")))
-    return agg.select("feature", auc.alias("auc"), F.col("n_pos").cast("long"), F.col("n_neg").cast("long"))
+    return auc_from_counts(per, ["feature"], "value", "pos", "neg")
 
 
 def _efron_terms(rows: DataFrame, covariates: list[str], beta: np.ndarray) -> dict[str, float]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from plover.operators import embeddings as E
 from plover.operators import metrics as M
+from plover.operators.models import sized_for_training
 from plover.operators.sampling import stratified_split
 from plover.session import scratch_dir
 from plover.sources.tables import read_table, write_parquet
@@ -109,7 +110,9 @@ def linear_head(spark: SparkSession, root: str, out_dir: str | None = None, seed
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     lr = LogisticRegression(family="multinomial", featuresCol="features", labelCol="_y", maxIter=max_iter,
                             regParam=0.0, tol=1e-8)
-    model = lr.fit(train)
+    train_x, _ = sized_for_training(train)
+    model = lr.fit(train_x)
+    train_x.unpersist()
     model.write().overwrite().save(os.path.join(out, "head"))
     history = model.summary.objectiveHistory
     write_parquet(spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "iteration int, loss double"),

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from plover.functions.parsing import normalize_label
 from plover.operators import metrics as M
 from plover.operators import text as X
+from plover.operators.models import sized_for_training
 from plover.operators.sampling import stratified_split
 from plover.session import scratch_dir
 from plover.sources.tables import read_table, write_parquet
@@ -118,8 +119,8 @@ def top_term_weights(spark: SparkSession, root: str, k: int = 20, min_df: int =
     """The ``k`` terms pushing most towards spam and towards ham."""
     msgs = labelled_messages(spark, root).withColumn("y", (F.col("label") == "spam").cast("double"))
     features = X.fit_tfidf_model(msgs, "text", min_df=min_df)
-    data = features.transform(msgs).select("features", "y").persist()
-    model = _logistic(data.count(), 2000).fit(data)
+    data, n_rows = sized_for_training(features.transform(msgs).select("features", "y"))
+    model = _logistic(n_rows, 2000).fit(data)
     data.unpersist()
     terms = X.vocabulary(features)
     w = model.coefficients.toArray()
@@ -157,8 +158,7 @@ def train_spam_models(spark: SparkSession, root: str, out_dir: str, seed: int =
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     features = X.fit_tfidf_model(train, "text", stop_words=X.english_stop_words(), bigrams=True)
-    train_x = features.transform(train).select("features", "y").persist()
-    n_train = train_x.count()
+    train_x, n_train = sized_for_training(features.transform(train).select("features", "y"))
     models = {"logistic": _logistic(n_train, 500).setProbabilityCol("probability"),
               "naive_bayes": NaiveBayes(featuresCol="features", labelCol="y", smoothing=1.0, modelType="multinomial")}
     board = []

@@ -66,3 +66,22 @@ def test_model_comparison_quality(spark, data_root, tmp_path):
                                                                      str(tmp_path / "cmp")).collect()}
     assert set(rows) == {"ridge", "lasso", "boosted"}
     assert rows["ridge"].r2_mean >= 0.7 and rows["boosted"].r2_mean >= 0.7
+
+
+def test_refit_prices_every_unpriced_house(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "sf0.01")
+    prices = houses.refit_and_price(spark, root, ("ridge", 1.0, None, None, None), str(tmp_path / "refit"))
+    unpriced = spark.read.parquet(os.path.join(root, "houses.parquet")).where("SalePrice IS NULL")
+    got = prices.toPandas()
+    assert len(got) == unpriced.count() and got.Id.is_unique
+    assert (got.SalePrice > 0).all()
+    csv = spark.read.option("header", True).csv(str(tmp_path / "refit" / "prices_csv"))
+    assert csv.count() == len(got)
+    assert houses.holdout_r2(spark, root, ("ridge", 1.0, None, None, None)) >= 0.7
+
+
+def test_fingerprint_tracks_content(spark):
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "Id long, v string")
+    b = spark.createDataFrame([(2, "y"), (1, "x")], "Id long, v string")
+    c = spark.createDataFrame([(1, "x"), (2, "z")], "Id long, v string")
+    assert houses.table_fingerprint(a) == houses.table_fingerprint(b) != houses.table_fingerprint(c)
