@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.functions import vector_to_array
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +21,7 @@ from plover.functions.parsing import normalize_label
 from plover.operators import metrics as M
 from plover.operators import text as X
 from plover.operators.models import sized_for_training
+from plover.operators.ranking import table_fingerprint
 from plover.operators.sampling import stratified_split
 from plover.session import scratch_dir
 from plover.sources.tables import read_table, write_parquet
@@ -179,9 +181,30 @@ def train_spam_models(spark: SparkSession, root: str, out_dir: str, seed: int =
     return write_parquet(spark.createDataFrame(rows, schema), os.path.join(out_dir, "leaderboard"))
 
 
+def model_store(spark: SparkSession, root: str) -> str:
+    """Where the spam models trained on these messages are kept for this session."""
+    base = os.path.dirname(scratch_dir(spark, "spam-store"))
+    return os.path.join(base, table_fingerprint(read_table(spark, root, "messages")))
+
+
 def spam_text_classifier(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Leaderboard of the spam classifiers; the best one is persisted."""
-    return train_spam_models(spark, root, out_dir or scratch_dir(spark, "spam"))
+    """Leaderboard of the spam classifiers; the best one is persisted.
+
+    Without ``out_dir`` the models are stored per messages table (by
+    content), where the scoring stream finds the best one.
+    """
+    return train_spam_models(spark, root, out_dir or model_store(spark, root))
+
+
+def stored_best_model(spark: SparkSession, root: str) -> str:
+    """Path of the best spam pipeline for these messages, training it if not stored yet."""
+    store = model_store(spark, root)
+    path = os.path.join(store, "best_model")
+    try:
+        spark.read.parquet(os.path.join(store, "leaderboard")).count()
+    except AnalysisException:
+        train_spam_models(spark, root, store)
+    return path
 
 
 def load_spam_model(path: str) -> PipelineModel:

@@ -55,13 +55,12 @@ def message_scoring_stream(spark: SparkSession, root: str, work_dir: str | None
                            files_per_batch: int | None = None) -> DataFrame:
     """Score incoming messages with the persisted best spam model.
 
-    Without ``model_path`` the spam classifiers are trained first on the
-    labelled messages of ``root`` and the best one is persisted and used.
+    Without ``model_path`` the best model stored for the labelled messages
+    of ``root`` is used, trained and stored first if there is none yet.
     """
     work = work_dir or scratch_dir(spark, "message-stream")
     if model_path is None:
-        messages.train_spam_models(spark, root, os.path.join(work, "model"))
-        model_path = os.path.join(work, "model", "best_model")
+        model_path = messages.stored_best_model(spark, root)
     model = messages.load_spam_model(model_path)
     source = feeds.feed(spark, root, MESSAGES_FEED, pattern, files_per_batch)
     return feeds.message_scores(spark, source, model, messages.score_messages,

@@ -9,6 +9,7 @@ import pytest
 
 from plover.operators import features as FX
 from plover.operators import models as ML
+from plover.operators.ranking import table_fingerprint
 from plover.plans import houses
 from tests.oracle import assert_same
 
@@ -84,4 +85,4 @@ def test_fingerprint_tracks_content(spark):
     a = spark.createDataFrame([(1, "x"), (2, "y")], "Id long, v string")
     b = spark.createDataFrame([(2, "y"), (1, "x")], "Id long, v string")
     c = spark.createDataFrame([(1, "x"), (2, "z")], "Id long, v string")
-    assert houses.table_fingerprint(a) == houses.table_fingerprint(b) != houses.table_fingerprint(c)
+    assert table_fingerprint(a) == table_fingerprint(b) != table_fingerprint(c)
