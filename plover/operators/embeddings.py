@@ -7,6 +7,8 @@ literal, so ranking needs neither a join nor a shuffle.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -32,11 +34,14 @@ def rank_intents(queries: DataFrame, centroids: DataFrame, k: int = 5, id_col: s
     """Top ``k`` labels per query by cosine score, with softmax over all labels.
 
     Scores are dot products of the normalised query and each centroid;
-    ties break by label. Output: id, rank, label, score, prob.
+    ties break by label. The centroid table travels as one JSON literal that
+    the optimizer folds into a single constant. Output: id, rank, label,
+    score, prob.
     """
     cents = centroids.select(label, "centroid").orderBy(label).collect()
-    table = F.array(*[F.struct(F.lit(r[label]).alias("label"),
-                               F.array(*[F.lit(float(x)) for x in r["centroid"]]).alias("c")) for r in cents])
+    label_type = centroids.schema[label].dataType.simpleString()
+    doc = json.dumps([{"label": r[label], "c": [float(x) for x in r["centroid"]]} for r in cents])
+    table = F.from_json(F.lit(doc), f"array<struct<label: {label_type}, c: array<double>>>")
     q = queries.where(F.col(vec).isNotNull()).select(id_col, l2_normalize(vec).alias("_q"))
     scored = q.select(id_col, F.transform(table, lambda c: F.struct(c["label"].alias("label"),
                                                                     dot("_q", c["c"]).alias("score"))).alias("_s"))

@@ -61,14 +61,14 @@ def boosted_regressor(n_trees: int, depth: int, rate: float, features: str = "fe
                       label: str = "label", seed: int = 42) -> GBTRegressor:
     """Gradient-boosted regression trees with squared loss."""
     return GBTRegressor(featuresCol=features, labelCol=label, maxIter=n_trees, maxDepth=depth, stepSize=rate,
-                        lossType="squared", seed=seed, maxBins=64, maxMemoryInMB=1024, checkpointInterval=10)
+                        lossType="squared", seed=seed, maxBins=64, maxMemoryInMB=512, checkpointInterval=10)
 
 
 def forest_regressor(n_trees: int, features: str = "features", label: str = "label",
                      seed: int = 42) -> RandomForestRegressor:
     """Random forest regressor considering every feature at each split."""
     return RandomForestRegressor(featuresCol=features, labelCol=label, numTrees=n_trees, maxDepth=12,
-                                 featureSubsetStrategy="all", seed=seed, bootstrap=True, maxMemoryInMB=1024,
+                                 featureSubsetStrategy="all", seed=seed, bootstrap=True, maxMemoryInMB=512,
                                  cacheNodeIds=True)
 
 
@@ -84,14 +84,14 @@ def forest_classifier(n_trees: int = 300, features: str = "features", label: str
     """Random forest of deep trees with square-root feature sampling (MLlib caps depth at 30)."""
     return RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=n_trees, maxDepth=30,
                                   featureSubsetStrategy="sqrt", seed=seed, minInstancesPerNode=1,
-                                  maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
+                                  maxMemoryInMB=512, cacheNodeIds=True, checkpointInterval=10)
 
 
 def boosted_classifier(n_trees: int = 400, depth: int = 5, rate: float = 0.05, features: str = "features",
                        label: str = "label", seed: int = 42) -> GBTClassifier:
     """Boosted trees with 90% row subsampling and 90% features per split."""
     return GBTClassifier(featuresCol=features, labelCol=label, maxIter=n_trees, maxDepth=depth, stepSize=rate,
-                         subsamplingRate=0.9, featureSubsetStrategy="0.9", seed=seed, maxMemoryInMB=1024,
+                         subsamplingRate=0.9, featureSubsetStrategy="0.9", seed=seed, maxMemoryInMB=512,
                          checkpointInterval=10)
 
 
