@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from plover.operators import catalog as C
 from plover.operators import energy as E
@@ -80,7 +81,7 @@ def test_marker_values(spark):
     df = spark.createDataFrame([("a", "d", 9.0), ("a", "d", 400.0), ("a", "d", 10000.0), ("a", "d", None),
                                 ("a", "d", 12345.9)], "country string, disease string, cases double")
     gaz = spark.createDataFrame([("A", 1.0, 2.0)], "name string, lat double, lon double")
-    rows = geo.outbreak_markers(df.withColumn("year", __import__("pyspark.sql.functions", fromlist=["lit"]).lit(2010)),
+    rows = geo.outbreak_markers(df.withColumn("year", F.lit(2010)),
                                 gaz).collect()
     got = sorted((r.value, r.radius, r.label) for r in rows)
     assert got == [(0.0, 5.0, "0"), (9.0, 5.0, "9"), (400.0, 20.0, "400"), (10000.0, 40.0, "10,000"),

@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plover.operators import allocation, survival, timeseries
 from plover.plans import hospital
@@ -57,9 +58,7 @@ def test_fill_carries_last_value(spark):
 
 def test_allocation_worked_and_infeasible(spark):
     plan = spark.createDataFrame([("a", 3), ("b", 10), ("c", 101)], "department string, demand long")
-    plan = plan.withColumn("capacity", __import__("pyspark.sql.functions", fromlist=["greatest"]).greatest(
-        __import__("pyspark.sql.functions", fromlist=["lit"]).lit(5).cast("long"),
-        __import__("pyspark.sql.functions", fromlist=["bround"]).bround(plan.demand * 0.8, 0).cast("long")))
+    plan = plan.withColumn("capacity", F.greatest(F.lit(5).cast("long"), F.bround(plan.demand * 0.8, 0).cast("long")))
     got = sorted(tuple(r) for r in allocation.allocate_beds(plan).collect())
     assert got == [("a", 3, 5, 3, 0), ("b", 10, 8, 8, 2), ("c", 101, 81, 81, 20)]
     bad = spark.createDataFrame([("a", 3, 5), ("b", 10, -1)], "department string, demand long, capacity long")

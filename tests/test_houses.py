@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import numpy as np
-import pytest
 
 from plover.operators import features as FX
 from plover.operators import models as ML

@@ -56,12 +56,8 @@ def test_additive_beats_seasonal_naive(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     preds = series.sales_additive_forecast(spark, root)
     model = M.regression_metrics(preds, "y_true", "y_hat").collect()[0].mape
-    naive = series.seasonal_naive_backtest(spark, root, test_size=60, min_rows=120)
-    from tests.oracle import duck
-    del duck
     rows = series.seasonal_naive_backtest(spark, root, test_size=60, min_rows=120).toPandas()
     pooled = (rows.mape * rows.n_test).sum() / rows.n_test.sum()
-    assert naive.count() == rows.shape[0]
     assert model <= pooled
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from plover.plans import hospital, streams
@@ -14,7 +14,7 @@ from tests.oracle import rows
 def _split_feed(spark, src, name, dest, parts, order):
     """Write a table as ``parts`` files, in ``order``, named so a glob finds them."""
     df = spark.read.parquet(os.path.join(src, f"{name}.parquet"))
-    tiles = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(*order)))
+    tiles = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(*order)))
     paths = []
     for p in range(1, parts + 1):
         path = os.path.join(dest, f"stage{p}")
