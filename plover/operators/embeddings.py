@@ -1,20 +1,24 @@
 """Nearest-intent matching on embedding vectors.
 
 Centroids are model-sized (one vector per label): they are computed with a
-grouped aggregation, collected once, and applied to every row as an array
-literal, so ranking needs neither a join nor a shuffle.
+grouped aggregation, collected once and broadcast; each task scores its
+Arrow batches with one matrix product, so ranking needs neither a join nor
+a shuffle.
 """
 
 from __future__ import annotations
 
-import json
+import numpy as np
+import pandas as pd
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plover.functions.scalar import dot, l2_normalize
+from plover.functions.scalar import l2_normalize
+
+NORM_FLOOR = 1e-12
 
 
 def intent_centroids(df: DataFrame, label: str = "label", vec: str = "embedding") -> DataFrame:
@@ -29,32 +33,49 @@ def intent_centroids(df: DataFrame, label: str = "label", vec: str = "embedding"
     return means.select(label, l2_normalize(vector_to_array("_m")).alias("centroid"), F.col("n").cast("long"))
 
 
+def _rank_batches(block, k: int, id_col: str, vec: str, label: str):
+    """mapInPandas body: cosine scores of a batch against all centroids."""
+    def run(batches):
+        labels, cents = block.value
+        order_labels = np.argsort(np.argsort(labels, kind="stable"), kind="stable")
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            q = np.stack(pdf[vec].to_numpy()).astype(np.float64)
+            q /= np.maximum(np.linalg.norm(q, axis=1, keepdims=True), NORM_FLOOR)
+            scores = q @ cents.T
+            top = scores.max(axis=1, keepdims=True)
+            probs = np.exp(scores - top)
+            probs /= probs.sum(axis=1, keepdims=True)
+            ranked = np.lexsort((np.broadcast_to(order_labels, scores.shape), -scores), axis=1)[:, :k]
+            rows = np.repeat(np.arange(len(pdf)), ranked.shape[1])
+            cols = ranked.ravel()
+            yield pd.DataFrame({id_col: pdf[id_col].to_numpy()[rows],
+                                "rank": np.tile(np.arange(1, ranked.shape[1] + 1, dtype=np.int32), len(pdf)),
+                                label: labels[cols], "score": scores[rows, cols], "prob": probs[rows, cols]})
+    return run
+
+
 def rank_intents(queries: DataFrame, centroids: DataFrame, k: int = 5, id_col: str = "vec_id",
                  vec: str = "embedding", label: str = "label") -> DataFrame:
     """Top ``k`` labels per query by cosine score, with softmax over all labels.
 
-    Scores are dot products of the normalised query and each centroid;
-    ties break by label. The centroid table travels as one JSON literal that
-    the optimizer folds into a single constant. Output: id, rank, label,
-    score, prob.
+    Scores are dot products of the normalised query (norm floored at 1e-12)
+    and each centroid; ties break by label. The centroids are model-sized
+    (labels x dimension): they are collected once and broadcast, and each
+    task scores its Arrow batches with one matrix product. Output: id, rank,
+    label, score, prob.
     """
+    spark = queries.sparkSession
     cents = centroids.select(label, "centroid").orderBy(label).collect()
+    labels = np.asarray([r[label] for r in cents])
+    matrix = np.asarray([r["centroid"] for r in cents], dtype=np.float64)
+    block = spark.sparkContext.broadcast((labels, matrix))
     label_type = centroids.schema[label].dataType.simpleString()
-    doc = json.dumps([{"label": r[label], "c": [float(x) for x in r["centroid"]]} for r in cents])
-    table = F.from_json(F.lit(doc), f"array<struct<label: {label_type}, c: array<double>>>")
-    q = queries.where(F.col(vec).isNotNull()).select(id_col, l2_normalize(vec).alias("_q"))
-    scored = q.select(id_col, F.transform(table, lambda c: F.struct(c["label"].alias("label"),
-                                                                    dot("_q", c["c"]).alias("score"))).alias("_s"))
-    top = F.array_max(F.transform("_s", lambda s: s["score"]))
-    denom = F.aggregate("_s", F.lit(0.0), lambda acc, s: acc + F.exp(s["score"] - top))
-    ranked = F.array_sort(F.col("_s"), lambda a, b: F.when(a["score"] > b["score"], -1)
-                          .when(a["score"] < b["score"], 1)
-                          .when(a["label"] < b["label"], -1).when(a["label"] > b["label"], 1).otherwise(0))
-    out = scored.select(id_col, F.posexplode(F.slice(ranked, 1, k)).alias("_pos", "_e"), top.alias("_top"),
-                        denom.alias("_den"))
-    return out.select(id_col, (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_e.label").alias(label),
-                      F.col("_e.score").alias("score"),
-                      (F.exp(F.col("_e.score") - F.col("_top")) / F.col("_den")).alias("prob"))
+    id_type = queries.schema[id_col].dataType.simpleString()
+    schema = f"{id_col} {id_type}, rank int, {label} {label_type}, score double, prob double"
+    rows = queries.where(F.col(vec).isNotNull()).select(id_col, vec)
+    return rows.mapInPandas(_rank_batches(block, k, id_col, vec, label), schema)
 
 
 def answer_for_intent(predictions: DataFrame, answers: DataFrame, label: str = "label", id_col: str = "id",
