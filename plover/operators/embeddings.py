@@ -16,7 +16,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+import plover
 from plover.functions.scalar import l2_normalize
+from plover.session import ship_code
 
 NORM_FLOOR = 1e-12
 
@@ -67,6 +69,7 @@ def rank_intents(queries: DataFrame, centroids: DataFrame, k: int = 5, id_col: s
     label, score, prob.
     """
     spark = queries.sparkSession
+    ship_code(spark, plover)
     cents = centroids.select(label, "centroid").orderBy(label).collect()
     labels = np.asarray([r[label] for r in cents])
     matrix = np.asarray([r["centroid"] for r in cents], dtype=np.float64)

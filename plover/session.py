@@ -75,3 +75,33 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint folder for one job run."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, "plover", name, uuid.uuid4().hex)
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_code(spark: SparkSession, package) -> None:
+    """Make ``package`` importable in Python workers (once per Spark context).
+
+    Functions run by ``mapInPandas``/``applyInPandas`` refer to module-level
+    helpers by name, so the workers must import the package. It is zipped on
+    the driver and added with ``addPyFile``, which Spark copies to every
+    executor, whatever the workers' own path.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    key = (sc.applicationId, root)
+    if key in _SHIPPED:
+        return
+    parent = os.path.dirname(root)
+    target = os.path.join(tempfile.mkdtemp(prefix="plover-code-"), os.path.basename(root) + ".zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
