@@ -51,3 +51,20 @@ def test_scalar_helpers(spark):
     row = spark.range(1).select(scalar.sigmoid("id").alias("s"), scalar.decide(scalar.sigmoid("id")).alias("d"),
                                 scalar.unlog(scalar.log_target("id")).alias("u")).collect()[0]
     assert row.s == 0.5 and row.d == 1 and row.u == 0.0
+
+
+def test_csv_ingest_tokens_and_missing_column(spark, tmp_path):
+    import pytest
+    from pyspark.sql import types as T
+
+    from plover.sources.csv import load_csv
+
+    # Made-up extract rows for the test.
+    path = tmp_path / "adm.csv"
+    path.write_text('age,sex,note\n42,F,"a, b"\nNA,N/A,null\n,NaN,x\n')
+    schema = T.StructType([T.StructField("age", T.LongType()), T.StructField("sex", T.StringType()),
+                           T.StructField("note", T.StringType()), T.StructField("absent", T.DoubleType())])
+    rows = load_csv(spark, str(path), schema, required=["age", "sex"]).collect()
+    assert [tuple(r) for r in rows] == [(42, "F", "a, b", None), (None, None, None, None), (None, None, "x", None)]
+    with pytest.raises(ValueError, match="diagnosis"):
+        load_csv(spark, str(path), schema, required=["age", "diagnosis"])
