@@ -24,7 +24,8 @@ def get_session(app_name: str = "plover", master: str | None = None,
 
     UTC session time, adaptive execution with skew-join splitting, Arrow
     transfer for pandas functions, ANSI mode left on (operators use the
-    ``try_`` functions), and the web UI off.
+    ``try_`` functions), the web UI off, and checkpoint files removed once
+    nothing refers to them (global row numbers checkpoint their input).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,6 +37,7 @@ def get_session(app_name: str = "plover", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
