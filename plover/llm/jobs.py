@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.llm import bpe, decontaminate, language, pii, token_store
+from plover.llm import bpe, decontaminate, language, pii, shingle_join, token_store
 from plover.session import scratch_dir
 from plover.sources.tables import read_table
 
@@ -89,3 +89,8 @@ def stored_tokens(spark: SparkSession, root: str, end_id: int = 2) -> DataFrame:
     token_store.write_tokens(read_table(spark, root, "documents"), tokenizer_path(), path, end_id)
     return token_store.read_tokens(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate class of every document: ``doc_id``, ``n_shingles``, ``component_id``."""
+    return shingle_join.near_duplicate_classes(read_table(spark, root, "documents"))
