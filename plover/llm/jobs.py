@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.llm import bpe, decontaminate, language, pii, shingle_join, token_store
+from plover.llm import bpe, decontaminate, language, pii, shingle_join, token_store, toxicity, urls, vector_search
 from plover.session import scratch_dir
 from plover.sources.tables import read_table
 
@@ -24,6 +24,16 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+#: What to do with URLs of a host and its subdomains whose path begins as given.
+URL_RULES = (
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+)
+
+
 def id_remainder(n: int, key: str = "doc_id"):
     """CRC-32 of the id's decimal text modulo ``n``: a stable split of the documents."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % n
@@ -94,3 +104,27 @@ def stored_tokens(spark: SparkSession, root: str, end_id: int = 2) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate class of every document: ``doc_id``, ``n_shingles``, ``component_id``."""
     return shingle_join.near_duplicate_classes(read_table(spark, root, "documents"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents is held out of training.
+
+    ``doc_id``, ``held_out``, ``score`` (0 to 1), ``predicted``.
+    """
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(id_remainder(5) == 0, F.lit(False))
+    model = toxicity.fit_toxicity(docs, read_table(spark, root, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best inner products for every hundredth vector: ``query_id, rank, vec_id, score``."""
+    vectors = read_table(spark, root, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to keep each page by its URL: ``page_id, host, path, rule, verdict``, and the models' ``score``."""
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
