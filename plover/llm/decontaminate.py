@@ -10,6 +10,7 @@ case with single spaces.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -128,19 +129,41 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", er
     The benchmark is broadcast in blocks of at most about ``block_chars``
     characters, each searched in one pass over all documents.
     """
-    spark = docs.sparkSession
-    ship_code(spark, plover)
-    items = benchmark.where("text IS NOT NULL").select("item_id", "text")
-    total = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("n")).collect()[0].n
-    blocks = max(1, -(-int(total) // block_chars))
+    ship_code(docs.sparkSession, plover)
     schema = docs.limit(0).select(F.col(key), F.lit(0).cast("long").alias("item_id"), F.lit(0).alias("distance"),
                                   F.lit("").alias("passage")).schema
-    found = None
+    parts = [_search_block(docs.select(key, "text"), items, schema, error_rate, min_chars) for items in _blocks(benchmark, block_chars)]
+    return reduce(DataFrame.unionAll, parts)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_chars: int = 30,
+                      block_chars: int = 4_000_000) -> DataFrame:
+    """The rows of ``docs`` in which ``find_passages`` finds nothing, with all their columns and no shuffle."""
+    ship_code(docs.sparkSession, plover)
+    for items in _blocks(benchmark, block_chars):
+        docs = _clean_rows(docs, items, error_rate, min_chars)
+    return docs
+
+
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
+    """The benchmark's items in lists of about ``block_chars`` characters; at least one list."""
+    items = benchmark.where("text IS NOT NULL").select("item_id", "text")
+    total = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("n")).first().n
+    blocks = max(1, -(-int(total) // block_chars))
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        part = _search_block(docs.select(key, "text"), [(r.item_id, r.text) for r in rows], schema, error_rate, min_chars)
-        found = part if found is None else found.unionAll(part)
-    return found
+        yield [(r.item_id, r.text) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
+
+
+def _clean_rows(docs: DataFrame, items: list[tuple[int, str]], error_rate: float, min_chars: int) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(items)
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = PassageFinder(shared.value, error_rate, min_chars)
+        for batch in small_batches(batches):
+            yield batch.filter(pa.array([not finder.find(text) for text in batch.column(at).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def _search_block(docs: DataFrame, items: list[tuple[int, str]], schema, error_rate: float, min_chars: int) -> DataFrame:

@@ -147,8 +147,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     """
     spark = docs.sparkSession
     ship_code(spark, plover)
-    kept = [c for c in docs.columns if c not in (out, score)]
-    docs = docs.select(*[F.col(f"`{c}`") for c in kept])
+    columns = [c for c in docs.columns if c not in (out, score)]
+    docs = docs.select(*[F.col(f"`{c}`") for c in columns])
     shared = spark.sparkContext.broadcast(model)
     key = uuid.uuid4().hex
     schema = docs.limit(0).select("*", F.lit("").alias(out), F.lit(0.0).alias(score)).schema
@@ -158,7 +158,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
         table = kept(key, lambda: VectorTable(model.chunk_scores, len(model.languages) + 1))
         for batch in small_batches(batches):
             names, scores = [], []
-            for text in batch.column(kept.index(text_col)).to_pylist():
+            for text in batch.column(columns.index(text_col)).to_pylist():
                 total = table.lookup((text or "").lower().split()).sum(axis=0, dtype=np.float64)
                 if model.languages and total[-1]:
                     best, share = _posterior(total[:-1] / total[-1], total[-1])
@@ -169,6 +169,6 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
                     scores.append(0.0)
                 table.restart_if_full()
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             names=[*kept, out, score])
+                                             names=[*columns, out, score])
 
     return docs.mapInArrow(predict, schema)
