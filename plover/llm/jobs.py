@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.llm import bpe, decontaminate, language, pii, shingle_join, token_store, toxicity, urls, vector_search
+from plover.llm import bpe, decontaminate, language, pii, repeats, shingle_join, token_store, toxicity, urls, vector_search
 from plover.session import scratch_dir
 from plover.sources.tables import read_table
 
@@ -128,3 +128,12 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether to keep each page by its URL: ``page_id, host, path, rule, verdict``, and the models' ``score``."""
     pages = read_table(spark, root, "pages").select("page_id", "url")
     return urls.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that stand earlier in the corpus.
+
+    ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256``.
+    """
+    return repeats.remove_repeats(read_table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
