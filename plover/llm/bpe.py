@@ -32,7 +32,7 @@ import plover
 from plover.llm.wordtable import WordTable, kept, small_batches
 from plover.session import ship_code
 
-ARC_LIMIT = 2_000_000
+ARC_LIMIT = 1_000_000
 
 
 def byte_letters() -> list[str]:
@@ -67,7 +67,7 @@ class TokenAutomaton:
         self._add_gadgets(vocab, [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]])
         self._add_spelling(vocab)
         self.arcs: dict[int, bool] = {}
-        self.words = WordTable(self.encode_word, limit=500_000)
+        self.words = WordTable(self.encode_word, limit=150_000)
 
     @staticmethod
     def _check(spec: dict) -> None:

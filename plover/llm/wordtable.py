@@ -17,7 +17,7 @@ import pyarrow as pa
 class WordTable(dict):
     """Maps a word to ``compute(word)``, filled on first use."""
 
-    def __init__(self, compute: Callable[[str], object], limit: int = 1_000_000):
+    def __init__(self, compute: Callable[[str], object], limit: int = 250_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
@@ -35,7 +35,7 @@ class WordTable(dict):
 class VectorTable(WordTable):
     """Maps a word to the row of ``rows`` that holds its vector."""
 
-    def __init__(self, compute: Callable[[str], np.ndarray], width: int, limit: int = 1_000_000):
+    def __init__(self, compute: Callable[[str], np.ndarray], width: int, limit: int = 250_000):
         super().__init__(compute, limit)
         self.rows = np.zeros((1024, width), np.float32)
 
@@ -59,11 +59,10 @@ _KEPT: dict[object, object] = {}
 def kept(key: object, make: Callable[[], object]) -> object:
     """The worker's object for ``key``, made once and reused by its later tasks.
 
-    ``key`` identifies the job run (its broadcast's id does); only the two
-    latest objects stay in memory.
+    ``key`` identifies the job run; only the latest object stays in memory.
     """
     if key not in _KEPT:
-        while len(_KEPT) > 1:
+        while _KEPT:
             _KEPT.pop(next(iter(_KEPT)))
         _KEPT[key] = make()
     return _KEPT[key]
