@@ -58,11 +58,11 @@ def read_items_json(spark, path: str) -> DataFrame:
 def rfc3339_to_utc(text: Column) -> Column:
     """RFC 3339 text as a UTC wall-clock ``timestamp_ntz`` (null if unparsable).
 
-    The instant is read in the session time zone and converted to UTC wall
-    time, so the result does not depend on the session setting.
+    The wall time is counted from 1970, not read off the session's clock,
+    which shows one hour twice when summer time ends.
     """
-    instant = text.try_cast("timestamp")
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(text.try_cast("timestamp")).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(secs=seconds)
 
 
 def filter_by_provider(collections: DataFrame, text: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Energy and emissions tables: one row per entity and year, wide shares.
 
 Operators pick one row per (country, year), search entities by pattern,
-label decades, rescale the energy mix and build the story payload of a 3D
-energy dashboard.
+label decades, rescale the energy mix and build the payload of a chart of it.
 """
 
 from __future__ import annotations
@@ -17,22 +16,6 @@ METRICS = ["co2", "energy_per_capita", "primary_energy_consumption"]
 SHARES = ["fossil_share", "renewables_share", "nuclear_share", "solar_share"]
 ENERGIES = ["fossil", "renewables", "nuclear", "solar"]
 
-# Dashboard legend: energy key -> (label, colour), as the 3D front end shows them.
-ENERGY_LEGEND = {
-    "fossil": ("Fossiles", "#ff5252"),
-    "renewables": ("Renouvelables", "#2ecc71"),
-    "nuclear": ("Nucléaire", "#3498db"),
-    "solar": ("Solaire", "#f1c40f"),
-}
-
-# Story chapters and the energies each one may show, in display order.
-CHAPTER_ENERGIES = {
-    "overview": ["fossil", "renewables", "nuclear", "solar"],
-    "heating": ["fossil", "renewables"],
-    "electricity": ["renewables", "nuclear"],
-    "photovoltaics": ["solar"],
-}
-
 
 def ensure_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     """Add absent metric columns as null doubles."""
@@ -109,42 +92,32 @@ def energy_mix_long(df: DataFrame) -> DataFrame:
     return wide.unpivot(["country", "year"], ENERGIES, "energy", "pct")
 
 
-def chapter_energies(chapter: str, energies: list[str] | None = None) -> list[str]:
-    """Selected energies that a chapter allows, in selection order.
+def default_series(energies: list[str] = ENERGIES) -> dict[str, tuple[str, str]]:
+    """Label and colour of each energy: its name, and hues at equal distances."""
+    return {e: (e.capitalize(), f"hsl({360 * i // len(energies)}, 65%, 45%)") for i, e in enumerate(energies)}
 
-    If the chapter allows none of them, its whole list is used; unknown
-    energies are skipped.
-    """
-    allowed = CHAPTER_ENERGIES.get(chapter, energies or ENERGIES)
-    chosen = [e for e in (energies or ENERGIES) if e in allowed and e in ENERGY_LEGEND]
-    return chosen or [e for e in allowed if e in ENERGY_LEGEND]
 
+def story_payload(df: DataFrame, series: dict[str, tuple[str, str]] | None = None, chapter: str = "", focus: str = "mix",
+                  title: str = "Energy mix", unit: str = "%", updated_at: int = 0) -> DataFrame:
+    """One JSON payload per entity and year for a chart of the energy mix.
 
-def story_payload(df: DataFrame, chapter: str = "overview", focus: str = "mix",
-                  energies: list[str] | None = None, updated_at: int = 0,
-                  title: str = "EnergyScape 3D", unit: str = "% part d'énergie") -> DataFrame:
-    """One JSON payload per entity and year for the 3D dashboard.
-
-    ``{year, series: [{key, label, value_pct, color}], kpis: {total_mwh,
-    pct_renewables, co2, savings}, focus, chapter, meta: {title, unit,
-    updated_at}}``. ``value_pct`` is the rescaled mix share; absent figures
-    are null (kept in the JSON).
+    ``{year, series: [{key, label, value_pct, color}], kpis: {total_energy,
+    pct_renewables, co2}, focus, chapter, meta: {title, unit, updated_at}}``.
+    ``series`` names the energies to show, in order, with label and colour;
+    ``value_pct`` is the rescaled mix share. Absent figures are null.
     """
-    keys = chapter_energies(chapter, energies)
+    shown = default_series() if series is None else series
+    unknown = [e for e in shown if e not in ENERGIES]
+    if unknown:
+        raise ValueError(f"unknown energies: {', '.join(unknown)}")
     one = one_row_per_entity_year(clean_energy(df), SHARES + ["primary_energy_consumption"])
-    series = F.array(*[
-        F.struct(F.lit(k).alias("key"), F.lit(ENERGY_LEGEND[k][0]).alias("label"),
-                 mix_pct(f"{k}_share").alias("value_pct"), F.lit(ENERGY_LEGEND[k][1]).alias("color"))
-        for k in keys])
-    kpis = F.struct(F.col("primary_energy_consumption").alias("total_mwh"),
-                    F.col("renewables_share").alias("pct_renewables"), F.col("co2").alias("co2"),
-                    F.lit(None).cast("double").alias("savings"))
-    meta = F.struct(F.lit(title).alias("title"), F.lit(unit).alias("unit"),
-                    F.lit(int(updated_at)).cast("long").alias("updated_at"))
-    payload = F.struct(F.col("year").alias("year"), series.alias("series"), kpis.alias("kpis"),
-                       F.lit(focus).alias("focus"), F.lit(chapter).alias("chapter"), meta.alias("meta"))
-    return one.select("country", "year",
-                      F.to_json(payload, {"ignoreNullFields": "false"}).alias("payload"))
+    values = F.array(*[F.struct(F.lit(key).alias("key"), F.lit(label).alias("label"), mix_pct(f"{key}_share").alias("value_pct"),
+                                F.lit(color).alias("color")) for key, (label, color) in shown.items()])
+    kpis = F.struct(F.col("primary_energy_consumption").alias("total_energy"), F.col("renewables_share").alias("pct_renewables"), "co2")
+    meta = F.struct(F.lit(title).alias("title"), F.lit(unit).alias("unit"), F.lit(int(updated_at)).cast("long").alias("updated_at"))
+    payload = F.struct("year", values.alias("series"), kpis.alias("kpis"), F.lit(focus).alias("focus"),
+                       F.lit(chapter).alias("chapter"), meta.alias("meta"))
+    return one.select("country", "year", F.to_json(payload, {"ignoreNullFields": "false"}).alias("payload"))
 
 
 def decade_means(df: DataFrame) -> DataFrame:

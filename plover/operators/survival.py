@@ -17,6 +17,10 @@ from plover.operators.metrics import auc_from_counts
 Z95 = 1.959964
 
 
+#: Events of one time that a row expands at once; the blocks are spread over all tasks.
+TIE_BLOCK = 10_000
+
+
 def _km_counts(df: DataFrame, duration: str, event: str, by: str | None) -> DataFrame:
     """Rows and events per (group, time), plus an overall curve with group null.
 
@@ -54,7 +58,7 @@ def kaplan_meier(df: DataFrame, duration: str, event: str, by: str | None = None
     risk = counts.withColumn("at_risk", F.sum("n").over(later))
     frac = F.try_divide(F.col("events").cast("double"), F.col("at_risk").cast("double"))
     green = F.try_divide(F.col("events").cast("double"),
-                         (F.col("at_risk") * (F.col("at_risk") - F.col("events"))).cast("double"))
+                         F.col("at_risk").cast("double") * (F.col("at_risk") - F.col("events")))
     curve = (risk.withColumn("survival", F.product(1 - F.coalesce(frac, F.lit(0.0))).over(upto))
                  .withColumn("_v", F.sum(green).over(upto)))
     s = F.col("survival")
@@ -119,7 +123,9 @@ def _efron_terms(rows: DataFrame, covariates: list[str], beta: np.ndarray) -> di
     risk_cols = ["s0"] + [f"s1_{i}" for i in range(p)] + [f"s2_{i}_{j}" for i in range(p) for j in range(i, p)]
     risk = per_time.select(
         "*", *[F.sum(c).over(later).alias("r" + c) for c in risk_cols]).where("d > 0")
-    steps = risk.withColumn("_l", F.explode(F.sequence(F.lit(0), F.col("d") - 1)))
+    blocks = (risk.withColumn("_from", F.explode(F.sequence(F.lit(0), F.col("d") - 1, F.lit(TIE_BLOCK))))
+                  .repartition("_t", "_from"))
+    steps = blocks.withColumn("_l", F.explode(F.sequence("_from", F.least(F.col("_from") + TIE_BLOCK, "d") - 1)))
     frac = F.col("_l") / F.col("d")
     phi = F.col("rs0") - frac * F.col("d0")
     m = [F.col(f"rs1_{i}") - frac * F.col(f"d1_{i}") for i in range(p)]

@@ -108,7 +108,7 @@ def tfidf_pipeline_stages(text_col: str, stop_words: list[str] | None, bigrams:
         stages.append(NGram(n=2, inputCol=current, outputCol="_bi"))
         stages.append(SQLTransformer(statement=f"SELECT *, concat({current}, _bi) AS _terms FROM __THIS__"))
         current = "_terms"
-    counter = CountVectorizer(inputCol=current, outputCol="_tf", minDF=float(min_df), vocabSize=1 << 24)
+    counter = CountVectorizer(inputCol=current, outputCol="_tf", minDF=float(min_df), vocabSize=(1 << 31) - 1)
     return stages, counter
 
 

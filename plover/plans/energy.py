@@ -75,11 +75,9 @@ SELECT country, year, energy, pct FROM (
 """
 
 
-def energy_story_payload(spark: SparkSession, root: str, chapter: str = "overview",
-                         focus: str = "mix", updated_at: int = 0) -> DataFrame:
-    """Per entity and year, the nested JSON payload of the 3D energy story."""
-    return E.story_payload(read_table(spark, root, "energy_emissions"), chapter=chapter,
-                           focus=focus, updated_at=updated_at)
+def energy_story_payload(spark: SparkSession, root: str, **options) -> DataFrame:
+    """Per entity and year, the nested JSON payload of an energy mix chart; ``options`` as in ``story_payload``."""
+    return E.story_payload(read_table(spark, root, "energy_emissions"), **options)
 
 
 def energy_decade_means(spark: SparkSession, root: str) -> DataFrame:

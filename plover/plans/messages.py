@@ -117,6 +117,12 @@ def _logistic(n_rows: int, max_iter: int, features: str = "features", label: str
                               maxIter=max_iter, tol=1e-10)
 
 
+def heaviest(weights: np.ndarray, terms: list[str], k: int) -> list[int]:
+    """Positions of the ``k`` smallest weights; equal ones in the order of their terms."""
+    limit = np.partition(weights, min(k, len(weights)) - 1)[min(k, len(weights)) - 1]
+    return sorted(np.flatnonzero(weights <= limit).tolist(), key=lambda i: (weights[i], terms[i]))[:k]
+
+
 def top_term_weights(spark: SparkSession, root: str, k: int = 20, min_df: int = 3) -> DataFrame:
     """The ``k`` terms pushing most towards spam and towards ham."""
     msgs = labelled_messages(spark, root).withColumn("y", (F.col("label") == "spam").cast("double"))
@@ -127,8 +133,7 @@ def top_term_weights(spark: SparkSession, root: str, k: int = 20, min_df: int =
     terms = X.vocabulary(features)
     w = model.coefficients.toArray()
     rows = []
-    for side, chosen in (("spam", np.argsort(-w, kind="stable")[:k]), ("ham", np.argsort(w, kind="stable")[:k])):
-        ordered = sorted(chosen, key=lambda i: (-abs(w[i]), terms[i]))
+    for side, ordered in (("spam", heaviest(-w, terms, k)), ("ham", heaviest(w, terms, k))):
         rows += [(side, r + 1, terms[i], float(w[i])) for r, i in enumerate(ordered)]
     schema = "side string, rank int, term string, weight double"
     return spark.createDataFrame(rows, schema)

@@ -32,11 +32,16 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write ``df`` as header CSV (quotes escaped by doubling); return the path."""
+    """Write ``df`` as header CSV (quotes escaped by doubling); return the path.
+
+    Values keep their leading and trailing white space.
+    """
     (df.write.mode(mode)
        .option("header", True)
        .option("escape", '"')
        .option("nullValue", "")
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
     return path
 

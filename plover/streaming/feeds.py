@@ -83,20 +83,14 @@ PAIR_SCHEMA = T.StructType([
     T.StructField("last_event_ts", T.TimestampNTZType()), T.StructField("positive", T.BooleanType())])
 
 
-def interaction_pairs(spark: SparkSession, source: DataFrame, table_dir: str, checkpoint: str,
-                      copy_delay: str = "1 day") -> DataFrame:
-    """Per user–item summaries of the event feed, late events included.
-
-    Exact copies share their arrival time, so deduplication is bounded by a
-    watermark on ``ingest_ts``: copies arriving within ``copy_delay`` of each
-    other are dropped and older keys leave the state. Event time is not
-    watermarked, so events that happened days before arrival still count.
+def interaction_pairs(spark: SparkSession, source: DataFrame, table_dir: str, checkpoint: str) -> DataFrame:
+    """Per user–item summaries of the event feed, whatever order its files arrive in.
+
+    Exact copies of an event count once. The events seen stay in the state
+    store (on disk with RocksDB, spread over the shuffle partitions) without a
+    watermark, which would drop every event of a file that arrives late.
     """
-    cols = ["user_id", "item_id", "value", "event_ts", "ingest_ts"]
-    unique = (source.withColumn("_arrival", F.col("ingest_ts").cast("timestamp"))
-                    .withWatermark("_arrival", copy_delay)
-                    .dropDuplicatesWithinWatermark(cols))
-    pairs = unique.groupBy("user_id", "item_id").agg(
+    pairs = source.dropDuplicates(["user_id", "item_id", "value", "event_ts", "ingest_ts"]).groupBy("user_id", "item_id").agg(
         F.count(F.lit(1)).alias("events"), F.min("event_ts").alias("first_event_ts"),
         F.max("event_ts").alias("last_event_ts"),
         F.max(F.coalesce(F.col("value") > 0, F.lit(False))).alias("positive"))

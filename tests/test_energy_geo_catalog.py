@@ -72,9 +72,11 @@ def test_story_payload_shape(spark, odd):
     doc = json.loads(row.payload)
     assert set(doc) == {"year", "series", "kpis", "focus", "chapter", "meta"}
     assert [s["key"] for s in doc["series"]] == ["fossil", "renewables", "nuclear", "solar"]
-    assert "savings" in doc["kpis"] and doc["kpis"]["savings"] is None
-    assert E.chapter_energies("heating", ["solar", "renewables"]) == ["renewables"]
-    assert E.chapter_energies("photovoltaics", ["fossil"]) == ["solar"]
+    assert set(doc["kpis"]) == {"total_energy", "pct_renewables", "co2"}
+    row = energy.energy_story_payload(spark, odd, series={"solar": ("Sun", "#aa0")}, title="Roofs").first()
+    doc = json.loads(row.payload)
+    assert [(s["key"], s["label"], s["color"]) for s in doc["series"]] == [("solar", "Sun", "#aa0")]
+    assert doc["meta"]["title"] == "Roofs"
 
 
 def test_marker_values(spark):
@@ -99,3 +101,14 @@ def test_bbox_and_interval_parsing():
     assert C.parse_interval("../..") is None and C.parse_interval("") is None
     lo, hi = C.parse_interval("2018-01-01T00:00:00Z/..")
     assert hi is None and lo.year == 2018
+
+
+def test_instants_at_the_end_of_summer_time(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Zurich")
+    try:
+        df = spark.createDataFrame([("2024-10-27T00:30:00Z",), ("2024-10-27T01:30:00Z",), ("n/a",)], "t string")
+        got = df.select(C.rfc3339_to_utc(F.col("t")).cast("string")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r[0] for r in got] == ["2024-10-27 00:30:00", "2024-10-27 01:30:00", None]
