@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 import plover
 from plover.llm.suffixes import repeats_previous, suffix_array
 from plover.llm.wordtable import small_batches
-from plover.session import scratch_dir, ship_code
-from plover.sources.tables import write_parquet
+from plover.session import ship_code
 
 LENGTH = 100
 GROUP = 32
 #: Longest piece of a text that is anchored at once; pieces overlap by a window.
 PIECE = 1 << 22
+#: Stands for a null ``doc_id``, before all others.
+NO_ID = -1 << 63
 
 
 def _hashes(data: np.ndarray) -> np.ndarray:
@@ -72,49 +73,59 @@ def _anchors(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             parts = [segments(np.frombuffer((t or "").encode("utf-8"), np.uint8)) for t in batch.column(2).to_pylist()]
-            anchors, starts, counts = map(np.concatenate, zip(*parts))
+            anchors, starts, _ = map(np.concatenate, zip(*parts))
             owners = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
             bucket = (anchors % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             found, cuts = np.unique(bucket[order], return_index=True)
-            ids = batch.column(0).fill_null(-1 << 63).to_numpy(), batch.column(1).to_numpy()
-            columns = [[], [], [], [], [], []]
+            ids = batch.column(0).fill_null(NO_ID).to_numpy(), batch.column(1).to_numpy()
+            columns = [[], [], [], [], []]
             for at in np.split(order, cuts[1:]) if len(found) else []:
                 used, owner = np.unique(owners[at], return_inverse=True)
-                for column, array, kind in zip(columns, (anchors[at], starts[at], counts[at], owner, ids[0][used], ids[1][used]),
-                                               ("<u8", "<u4", "<u1", "<u2", "<i8", "<i8")):
+                for column, array, kind in zip(columns, (anchors[at], starts[at], owner, ids[0][used], ids[1][used]),
+                                               ("<u8", "<u4", "<u2", "<i8", "<i8")):
                     column.append(array.astype(kind).tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), *[pa.array(c, pa.binary()) for c in columns]],
-                                             names=["bucket", "anchors", "starts", "counts", "owners", "docs", "digests"])
+                                             names=["bucket", "anchors", "starts", "owners", "docs", "digests"])
     return run
 
 
 def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Segments whose anchor occurs at least twice in the corpus."""
+    """Starts, by document, of the segments whose anchor occurs at least twice in the corpus."""
     parts = []
     for batch in batches:
-        for anchors, starts, counts, owners, docs, digests in zip(*(c.to_pylist() for c in batch.columns[1:])):
+        for anchors, starts, owners, docs, digests in zip(*(c.to_pylist() for c in batch.columns[1:])):
             owners = np.frombuffer(owners, "<u2")
             parts.append((np.frombuffer(anchors, "<i8"), np.frombuffer(docs, "<i8")[owners], np.frombuffer(digests, "<i8")[owners],
-                          np.frombuffer(starts, "<u4").astype(np.int64), np.frombuffer(counts, "<u1").astype(np.int32)))
+                          np.frombuffer(starts, "<u4")))
     if parts:
-        columns = [np.concatenate(c) for c in zip(*parts)]
-        order = np.argsort(columns[0])
-        same = columns[0][order][1:] == columns[0][order][:-1]
+        anchors, docs, digests, starts = [np.concatenate(c) for c in zip(*parts)]
+        order = np.argsort(anchors)
+        same = anchors[order][1:] == anchors[order][:-1]
         order = order[np.append(same, False) | np.append(False, same)]
-        for i in range(0, len(order), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c[order[i:i + 100_000]]) for c in columns],
-                                             names=["anchor", "doc", "digest", "start", "windows"])
+        order = order[np.lexsort((digests[order], docs[order]))]
+        docs, digests, starts = docs[order], digests[order], starts[order]
+        cuts = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (digests[1:] != digests[:-1]))[:len(docs)])
+        for i in range(0, len(cuts), 20_000):
+            some = cuts[i:i + 20_000]
+            ends = np.append(cuts, len(docs))[i + 1:i + 1 + len(some)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs[some]), pa.array(digests[some]), pa.array([starts[a:b].tobytes() for a, b in zip(some, ends)], pa.binary())],
+                names=["doc", "digest", "starts"])
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["anchor", "doc", "digest", "start", "bytes"]
     for batch in small_batches(batches, 64):
-        rows = [(s["anchor"], doc, digest, s["start"], data[s["start"]:s["start"] + s["windows"] + LENGTH - 1])
-                for doc, digest, text, found in zip(*(c.to_pylist() for c in batch.columns))
-                for data in [text.encode("utf-8")] for s in found]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i == 4 else pa.int64()) for i, c in enumerate(zip(*rows))]
-                                         if rows else [pa.array([], pa.binary() if i == 4 else pa.int64()) for i in range(5)], names=names)
+        rows = []
+        for doc, digest, text, found in zip(*(c.to_pylist() for c in batch.columns)):
+            data = text.encode("utf-8")
+            anchors, starts, counts = segments(np.frombuffer(data, np.uint8))
+            wanted = np.isin(starts, np.frombuffer(b"".join(found), "<u4"))
+            rows += [(anchor, doc, digest, start, data[start:start + count + LENGTH - 1]) for anchor, start, count in zip(
+                anchors[wanted].view(np.int64).tolist(), starts[wanted].tolist(), counts[wanted].tolist())]
+        columns = zip(*rows) if rows else [[]] * 5
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i == 4 else pa.int64()) for i, c in enumerate(columns)], names=names)
 
 
 def repeated_windows(docs: np.ndarray, digests: np.ndarray, starts: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,17 +201,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_code(spark, plover)
-    folder = scratch_dir(spark, "repeats")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("digest"), "text")
-    once = rows.where(F.octet_length("text") >= LENGTH)
-    packed = once.mapInArrow(_anchors(4 * parts), "bucket int, anchors binary, starts binary, counts binary, owners binary, docs binary, digests binary")
-    shared = (packed.repartition(parts, "bucket").mapInArrow(_repeated_anchors, "anchor long, doc long, digest long, start long, windows int")
-                    .groupBy("doc", "digest").agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("found")))
-    key = F.coalesce(F.col("doc"), F.lit(-1 << 63))
-    wanted = (once.withColumn("doc", key).join(shared, ["doc", "digest"]).select("doc", "digest", "text", "found")
-                  .mapInArrow(_cut_segments, "anchor long, doc long, digest long, start long, bytes binary"))
-    spans = write_parquet(wanted.repartition(parts, "anchor").mapInArrow(_shard, "doc long, digest long, begin long, end long"), f"{folder}/spans")
-    by_doc = spans.groupBy("doc", "digest").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
-    return (rows.withColumn("key", key).join(by_doc.withColumnRenamed("doc", "key"), ["key", "digest"], "left")
-                .select("doc", "text", "spans").mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    doc_id = F.col("doc_id").cast("long")
+    packed = (docs.where(F.octet_length("text") >= LENGTH).select(doc_id.alias("doc"), F.xxhash64("text").alias("digest"), "text")
+                  .mapInArrow(_anchors(4 * parts), "bucket int, anchors binary, starts binary, owners binary, docs binary, digests binary"))
+    shared = (packed.repartition(parts, "bucket").mapInArrow(_repeated_anchors, "doc long, digest long, starts binary")
+                    .groupBy("doc", "digest").agg(F.collect_list("starts").alias("found")))
+    # Both joins read these same columns, so Spark shuffles the texts once.
+    keyed = docs.select(F.coalesce(doc_id, F.lit(NO_ID)).alias("doc"), F.xxhash64("text").alias("digest"), "text")
+    spans = (keyed.join(shared, ["doc", "digest"]).select("doc", "digest", "text", "found")
+                  .mapInArrow(_cut_segments, "anchor long, doc long, digest long, start long, bytes binary")
+                  .repartition(parts, "anchor").mapInArrow(_shard, "doc long, digest long, begin long, end long")
+                  .groupBy("doc", "digest").agg(F.collect_set(F.struct("begin", "end")).alias("spans")))
+    return (keyed.join(spans, ["doc", "digest"], "left").select("doc", "text", "spans")
+                 .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+                 .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
