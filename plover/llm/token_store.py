@@ -70,7 +70,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -
     order = [F.col("doc_id").asc_nulls_first(), F.col("text").asc_nulls_first()]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = kept(path, lambda: WordTable(chunk_encoder(shared.value)))
+        words = kept(path, lambda: WordTable(chunk_encoder(shared.value), limit=1_000_000))
         part, chunk = TaskContext.get().partitionId(), 0
         held: list[bytes] = []
         index: list[dict] = []
