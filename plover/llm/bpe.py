@@ -32,7 +32,7 @@ import plover
 from plover.llm.wordtable import WordTable, kept, small_batches
 from plover.session import ship_code
 
-ARC_LIMIT = 1_000_000
+ARC_LIMIT = 300_000
 
 
 def byte_letters() -> list[str]:
@@ -195,29 +195,45 @@ def chunks(text: str | None) -> list[str]:
     return text.split()
 
 
-def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", out: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text", out: str = "ids",
+           decoded: str | None = None) -> DataFrame:
     """Add the token ids of ``text_col`` as ``array<int>``; null and empty texts have none.
 
-    Other columns are kept; an existing column ``out`` is replaced.
+    With ``decoded``, a column of that name gets the text that the ids decode
+    to, in the same pass: one automaton per worker serves both. Other columns
+    are kept; existing columns named ``out`` or ``decoded`` are replaced.
     """
     spark = docs.sparkSession
     ship_code(spark, plover)
     shared = spark.sparkContext.broadcast(read_tokenizer(spark, tokenizer_path))
     key = uuid.uuid4().hex
-    docs = docs.drop(out)
-    names = [*docs.columns, out]
-    schema = T.StructType([*docs.schema.fields, T.StructField(out, T.ArrayType(T.IntegerType()))])
+    made = [T.StructField(out, T.ArrayType(T.IntegerType()))]
+    if decoded:
+        made.append(T.StructField(decoded, T.StringType()))
+    docs = docs.drop(*(field.name for field in made))
+    text_at = docs.columns.index(text_col)
+    schema = T.StructType([*docs.schema.fields, *made])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = kept((key, "encode"), lambda: WordTable(TokenAutomaton(shared.value).encode_chunk))
+        def start() -> tuple[TokenAutomaton, WordTable]:
+            automaton = TokenAutomaton(shared.value)
+            return automaton, WordTable(automaton.encode_chunk)
+
+        automaton, pieces = kept((key, "encode"), start)
         for batch in small_batches(batches):
-            rows = []
-            for text in batch.column(names.index(text_col)).to_pylist():
-                rows.append(b"".join(map(words.__getitem__, chunks(text))))
-                words.restart_if_full()
+            rows, texts = [], []
+            for text in batch.column(text_at).to_pylist():
+                ids = b"".join(map(pieces.__getitem__, chunks(text)))
+                rows.append(ids)
+                if decoded:
+                    texts.append(automaton.decode(np.frombuffer(ids, "<u4").tolist()))
+                pieces.restart_if_full()
             ends = np.cumsum([0, *map(len, rows)]) // 4
             ids = pa.array(np.frombuffer(b"".join(rows), "<i4"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)], names=names)
+            columns = [*batch.columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)]
+            if decoded:
+                columns.append(pa.array(texts, pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return docs.mapInArrow(run, schema)
 

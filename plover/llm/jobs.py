@@ -82,8 +82,7 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     ``decoded_sha256``.
     """
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    path = tokenizer_path()
-    coded = bpe.decode(bpe.encode(docs, path).drop("text"), path)
+    coded = bpe.encode(docs, tokenizer_path(), decoded="decoded")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
