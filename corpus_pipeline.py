@@ -43,8 +43,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document and the text they decode to."""
-    path = tokenizer_path()
-    return bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), path).drop("text"), path)
+    return bpe.encode(docs.select("doc_id", "lang", "source", "text"), tokenizer_path(), decoded="decoded").drop("text")
 
 
 STAGES = [
