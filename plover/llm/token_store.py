@@ -11,7 +11,7 @@ leaves no half-written chunk.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,12 +48,35 @@ def unpack(planes: list[bytes]) -> np.ndarray:
     return np.stack([np.frombuffer(reader.decompress(p), np.uint8) for p in planes], axis=1).reshape(-1).view("<u4")
 
 
-def chunk_encoder(source: str) -> Callable[[str], bytes]:
-    """A function from text to its ids as little-endian 32-bit integers."""
-    tokenizer = Tokenizer.from_str(source)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+class TokenTable(WordTable):
+    """Token ids of text pieces without white space, as little-endian 32-bit integers.
+
+    White space never joins two tokens, so a piece has the same ids wherever it
+    stands; each is tokenized once per worker.
+    """
+
+    def __init__(self, source: str, limit: int = 1_000_000):
+        self.tokenizer = Tokenizer.from_str(source)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        super().__init__(lambda piece: self.encode([piece])[0], limit)
+
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece from one tokenizer call on all of them, cut where the next piece starts."""
+        coded = self.tokenizer.encode(" ".join(pieces), add_special_tokens=False)
+        ids = np.array(coded.ids, "<u4")
+        starts = np.fromiter((start for start, _ in coded.offsets), np.int64, len(ids))
+        piece_ends = np.cumsum([len(piece) + 1 for piece in pieces])
+        cuts = [0, *np.searchsorted(starts, piece_ends).tolist()]
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+
+    def text_ids(self, text: str | None) -> bytes:
+        """Ids of a whole text; null and empty texts have none."""
+        self.restart_if_full()
+        pieces = chunks(text)
+        if new := list(set(pieces).difference(self)):
+            self.update(zip(new, self.encode(new)))
+        return b"".join(map(self.__getitem__, pieces))
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -> None:
@@ -61,8 +84,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -
 
     Each document's ids end with ``end_id``; null and empty texts have only
     that. Rows are in ascending order of ``doc_id`` (null first), repeated ids
-    by text. White space never joins two tokens here, so the ids of each piece
-    between white space are computed by the tokenizer once per worker.
+    by text.
     """
     spark = docs.sparkSession
     ship_code(spark, plover)
@@ -70,7 +92,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -
     order = [F.col("doc_id").asc_nulls_first(), F.col("text").asc_nulls_first()]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = kept(path, lambda: WordTable(chunk_encoder(shared.value), limit=1_000_000))
+        tokens = kept(path, lambda: TokenTable(shared.value))
         part, chunk = TaskContext.get().partitionId(), 0
         held: list[bytes] = []
         index: list[dict] = []
@@ -85,8 +107,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -
         size = 0
         for batch in small_batches(batches):
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = b"".join([*map(words.__getitem__, chunks(text)), end])
-                words.restart_if_full()
+                ids = tokens.text_ids(text) + end
                 held.append(ids)
                 index.append({"doc_id": doc_id, "n_ids": len(ids) // 4})
                 size += len(ids) // 4

@@ -109,13 +109,15 @@ def tokenizer():
 
 def test_automaton_agrees_with_merging(tokenizer):
     with open(jobs.tokenizer_path(), encoding="utf-8") as file:
-        automaton = bpe.TokenAutomaton(file.read())
+        source = file.read()
+    automaton, table = bpe.TokenAutomaton(source), token_store.TokenTable(source, limit=500)
     rng = random.Random(2)
     parts = ["a", "th", "e", "ing", "'s", "é", "Σ", "İ", "中", "🙂", "12", "_", "́", "<|endoftext|>", "aaaa", "...", "\x1d", " ", "A"]
     for _ in range(3000):
         text = "".join(rng.choices(parts, k=rng.randint(1, 14)))
         ids = [int(i) for c in bpe.chunks(text) for i in np.frombuffer(automaton.encode_chunk(c), "<u4")]
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(table.text_ids(text), "<u4").tolist() == ids
         assert automaton.decode(ids) == tokenizer.decode(ids, skip_special_tokens=False)
 
 
@@ -125,6 +127,7 @@ def test_round_trip_and_store(spark, tokenizer, tmp_path):
     want = [tokenizer.encode(t or "", add_special_tokens=False).ids for _, t in ODD]
     assert [r.ids for r in coded] == want
     assert [r.decoded for r in coded] == [tokenizer.decode(i, skip_special_tokens=False) for i in want]
+    assert bpe.encode(docs, jobs.tokenizer_path(), decoded="decoded").collect() == coded
     token_store.write_tokens(docs, jobs.tokenizer_path(), str(tmp_path / "store"), 2)
     at, expected = 0, []
     for (doc_id, _), ids in sorted(zip(ODD, want), key=lambda x: (x[0][0] or 0, x[0][1] or "")):
