@@ -101,7 +101,7 @@ FROM p
 def stratified_holdout_split(spark: SparkSession, root: str, test_size: float = 0.2,
                              seed: int = SEED) -> DataFrame:
     """Seeded stratified train/test split with exact per-class test quotas."""
-    msgs = labelled_messages(spark, root)
+    msgs = labelled_messages(spark, root).select("msg_id", "label")
     return stratified_split(msgs, "msg_id", "label", test_size, seed).select("msg_id", "label", "split")
 
 
