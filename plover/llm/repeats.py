@@ -5,11 +5,16 @@ byte groups in it, so equal windows have equal anchors, wherever they are.
 Neighbouring windows with one anchor form a segment.
 
 1. Anchors are dealt by hash; those that occur once cannot repeat and go.
-2. The segments of the others are dealt by anchor. Each shard sorts the
+2. Each task compares the segments of the others among themselves and sends on
+   only the earliest of equal ones; the rest are repeats already. Segments of
+   an anchor that is common in the corpus are compared window by window, by a
+   128-bit hash, so a passage in many different surroundings is dealt over
+   all shards.
+3. What is left is dealt by anchor or window hash. Each shard sorts the
    suffixes of its segments by induced sorting; windows that share ``LENGTH``
    bytes with their neighbour in that order are equal, and all but the first
    in the corpus are repeats.
-3. Each document removes the bytes that its repeated windows cover.
+4. Each document removes the bytes that its repeated windows cover.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +39,14 @@ GROUP = 32
 PIECE = 1 << 22
 #: Stands for a null ``doc_id``, before all others.
 NO_ID = -1 << 63
+#: Segments with one anchor from which their windows are dealt one by one.
+COMMON = 1000
+#: Marks the start of a segment with a common anchor; texts are shorter than this.
+MARK = np.uint32(1 << 31)
+#: Segments and windows that a task compares before it sends them on.
+HELD = 100_000
+#: Bytes of a window's hash. Segments are longer.
+HASH = 16
 
 
 def _hashes(data: np.ndarray) -> np.ndarray:
@@ -91,7 +105,7 @@ def _anchors(buckets: int):
 
 
 def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Starts, by document, of the segments whose anchor occurs at least twice in the corpus."""
+    """Starts, by document, of the segments whose anchor occurs at least twice in the corpus, with ``MARK`` if it is common."""
     parts = []
     for batch in batches:
         for anchors, starts, owners, docs, digests in zip(*(c.to_pylist() for c in batch.columns[1:])):
@@ -101,8 +115,11 @@ def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     if parts:
         anchors, docs, digests, starts = [np.concatenate(c) for c in zip(*parts)]
         order = np.argsort(anchors)
-        same = anchors[order][1:] == anchors[order][:-1]
-        order = order[np.append(same, False) | np.append(False, same)]
+        heads = np.flatnonzero(np.append(True, anchors[order][1:] != anchors[order][:-1])[:len(order)])
+        counts = np.diff(np.append(heads, len(order)))
+        counts = np.repeat(counts, counts)
+        starts[order[counts >= COMMON]] |= MARK
+        order = order[counts > 1]
         order = order[np.lexsort((digests[order], docs[order]))]
         docs, digests, starts = docs[order], digests[order], starts[order]
         cuts = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (digests[1:] != digests[:-1]))[:len(docs)])
@@ -114,28 +131,87 @@ def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 names=["doc", "digest", "starts"])
 
 
+class Earliest:
+    """The earliest place of each segment or window seen, and the byte runs of all later ones."""
+
+    def __init__(self):
+        self.places: dict[bytes, tuple[int, int, int, int]] = {}
+        self.whole: dict[bytes, tuple[int, int, int]] = {}
+        self.runs: list[list[int]] = []
+
+    def _repeat(self, doc: int, digest: int, begin: int, end: int) -> None:
+        last = self.runs[-1] if self.runs else None
+        if last and last[0] == doc and last[1] == digest and last[2] <= begin <= last[3]:
+            last[3] = max(last[3], end)
+        else:
+            self.runs.append([doc, digest, begin, end])
+
+    def add(self, key: int, data: bytes, size: int, place: tuple[int, int, int]) -> None:
+        """Take in ``size`` bytes at ``place`` (document, digest, start) that ``data`` stands for."""
+        kept = self.places.get(data)
+        if kept is None or place < kept[:3]:
+            self.places[data] = (*place, key)
+            place = kept and kept[:3]
+        elif place == kept[:3]:
+            return
+        if place:
+            self._repeat(*place, place[2] + size)
+
+    def add_windows(self, data: bytes, place: tuple[int, int, int]) -> None:
+        """Take in each window of a segment, unless an earlier segment is equal."""
+        kept = self.whole.get(data)
+        if kept is not None and kept <= place:
+            if kept < place:
+                self._repeat(*place, place[2] + len(data))
+            return
+        self.whole[data] = place
+        doc, digest, start = place
+        for i in range(len(data) - LENGTH + 1):
+            name = hashlib.blake2b(data[i:i + LENGTH], digest_size=HASH).digest()
+            self.add(int.from_bytes(name[:8], "little", signed=True), name, LENGTH, (doc, digest, start + i))
+
+    def rows(self) -> pa.RecordBatch:
+        """The earliest places with their bytes, and the later runs without, dealt by document."""
+        rows = [(key, doc, digest, start, None, data) for data, (doc, digest, start, key) in self.places.items()]
+        rows += [(doc ^ begin, doc, digest, begin, end, None) for doc, digest, begin, end in self.runs]
+        columns = zip(*rows) if rows else [[]] * 6
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i == 5 else pa.int64()) for i, c in enumerate(columns)],
+                                          names=["key", "doc", "digest", "start", "end", "bytes"])
+
+
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["anchor", "doc", "digest", "start", "bytes"]
+    held = Earliest()
     for batch in small_batches(batches, 64):
-        rows = []
         for doc, digest, text, found in zip(*(c.to_pylist() for c in batch.columns)):
             data = text.encode("utf-8")
             anchors, starts, counts = segments(np.frombuffer(data, np.uint8))
-            wanted = np.isin(starts, np.frombuffer(b"".join(found), "<u4"))
-            rows += [(anchor, doc, digest, start, data[start:start + count + LENGTH - 1]) for anchor, start, count in zip(
-                anchors[wanted].view(np.int64).tolist(), starts[wanted].tolist(), counts[wanted].tolist())]
-        columns = zip(*rows) if rows else [[]] * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i == 4 else pa.int64()) for i, c in enumerate(columns)], names=names)
+            found = np.frombuffer(b"".join(found), "<u4")
+            wanted = np.isin(starts, found & ~MARK)
+            common = np.isin(starts[wanted], found[found >= MARK] & ~MARK)
+            for anchor, start, count, many in zip(anchors[wanted].view(np.int64).tolist(), starts[wanted].tolist(),
+                                                  counts[wanted].tolist(), common.tolist()):
+                segment = data[start:start + count + LENGTH - 1]
+                if many:
+                    held.add_windows(segment, (doc, digest, start))
+                else:
+                    held.add(anchor, segment, len(segment), (doc, digest, start))
+                if len(held.places) + len(held.whole) + len(held.runs) >= HELD:
+                    yield held.rows()
+                    held = Earliest()
+    yield held.rows()
 
 
 def repeated_windows(docs: np.ndarray, digests: np.ndarray, starts: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Segment number, begin and end of the byte runs covered by windows that also start earlier in some segment."""
     order = np.lexsort((starts, digests, docs))
-    seen: set[bytes] = set()
+    seen: dict[bytes, tuple] = {}
     first, again = [], []
-    for i in order:
-        (again if texts[i] in seen else first).append(i)
-        seen.add(texts[i])
+    for i, *place in zip(order.tolist(), docs[order].tolist(), digests[order].tolist(), starts[order].tolist()):
+        earliest = seen.setdefault(texts[i], place)
+        if earliest is place:
+            first.append(i)
+        elif earliest != place:
+            again.append(i)
     first, again = np.array(first, np.int64), np.array(again, np.int64)
     sizes = np.array([len(t) for t in texts], np.int64)
     data = np.frombuffer(b"".join(texts[i] for i in first), np.uint8)
@@ -160,16 +236,40 @@ def repeated_windows(docs: np.ndarray, digests: np.ndarray, starts: np.ndarray,
             np.concatenate([closes - begins[of] + starts[first[of]] + LENGTH, starts[again] + sizes[again]]))
 
 
+def repeated_hashes(docs: np.ndarray, digests: np.ndarray, starts: np.ndarray, hashes: list[bytes]) -> np.ndarray:
+    """Numbers of the windows whose hash also stands at an earlier place."""
+    low, high = np.frombuffer(b"".join(hashes), "<i8").reshape(-1, 2).T
+    order = np.lexsort((starts, digests, docs, high, low))
+    equal = lambda *columns: np.logical_and.reduce([c[order][1:] == c[order][:-1] for c in columns])
+    return order[1:][equal(low, high) & ~equal(docs, digests, starts)]
+
+
+def _spans(docs: np.ndarray, digests: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for i in range(0, len(docs), 100_000):
+        yield pa.RecordBatch.from_arrays([pa.array(c[i:i + 100_000]) for c in (docs, digests, begin, end)],
+                                         names=["doc", "digest", "begin", "end"])
+
+
 def _shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = [b for b in batches if b.num_rows]
-    if table:
-        docs, digests, starts = (np.concatenate([b.column(i).to_numpy() for b in table]) for i in (1, 2, 3))
-        texts = [t for b in table for t in b.column(4).to_pylist()]
-        at, begin, end = repeated_windows(docs, digests, starts, texts)
-        for i in range(0, len(at), 100_000):
-            j = slice(i, i + 100_000)
-            yield pa.RecordBatch.from_arrays([pa.array(docs[at[j]]), pa.array(digests[at[j]]), pa.array(begin[j]), pa.array(end[j])],
-                                             names=["doc", "digest", "begin", "end"])
+    kinds = [], []
+    for batch in batches:
+        size = pc.binary_length(batch.column(5))
+        runs = batch.filter(pc.is_null(size))
+        yield from _spans(*(runs.column(i).to_numpy() for i in (1, 2, 3, 4)))
+        for table, of_kind in zip(kinds, (pc.equal(size, HASH), pc.greater(size, HASH))):
+            rows = batch.filter(of_kind)
+            if rows.num_rows:
+                table.append(([rows.column(i).to_numpy() for i in (1, 2, 3)], rows.column(5).to_pylist()))
+    for table, hashed in zip(kinds, (True, False)):
+        if table:
+            docs, digests, starts = map(np.concatenate, zip(*(places for places, _ in table)))
+            data = [d for _, some in table for d in some]
+            if hashed:
+                at = repeated_hashes(docs, digests, starts, data)
+                begin, end = starts[at], starts[at] + LENGTH
+            else:
+                at, begin, end = repeated_windows(docs, digests, starts, data)
+            yield from _spans(docs[at], digests[at], begin, end)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,8 +310,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Both joins read these same columns, so Spark shuffles the texts once.
     keyed = docs.select(F.coalesce(doc_id, F.lit(NO_ID)).alias("doc"), F.xxhash64("text").alias("digest"), "text")
     spans = (keyed.join(shared, ["doc", "digest"]).select("doc", "digest", "text", "found")
-                  .mapInArrow(_cut_segments, "anchor long, doc long, digest long, start long, bytes binary")
-                  .repartition(parts, "anchor").mapInArrow(_shard, "doc long, digest long, begin long, end long")
+                  .mapInArrow(_cut_segments, "key long, doc long, digest long, start long, end long, bytes binary")
+                  .repartition(parts, "key").mapInArrow(_shard, "doc long, digest long, begin long, end long")
                   .groupBy("doc", "digest").agg(F.collect_set(F.struct("begin", "end")).alias("spans")))
     return (keyed.join(spans, ["doc", "digest"], "left").select("doc", "text", "spans")
                  .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

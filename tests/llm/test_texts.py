@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -216,11 +217,8 @@ def test_suffix_array():
         assert suffixes.suffix_array(data, 1000).tolist() == sorted(range(len(data)), key=lambda i: data[i:].tobytes())
 
 
-def test_repeated_bytes_are_removed(spark):
-    rng = random.Random(8)
-    passage = "".join(rng.choices("abcdef é", k=300))
-    rows = [(1, None), (2, ""), (3, passage), (4, "x" * 99), (5, "new " + passage[40:200] + " text " + passage[:120]), (6, "ab" * 400),
-            (7, passage), (8, passage[:99]), (None, "start " + passage[250:] + "y" * 120)]
+def check_removed(spark, rows):
+    """Compare with a set of all windows, read in the order of the documents."""
     seen, want = set(), []
     for doc_id, text in sorted(rows, key=lambda r: r[0] or 0):
         data = (text or "").encode()
@@ -233,3 +231,38 @@ def test_repeated_bytes_are_removed(spark):
         want.append((doc_id, len(data), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) > 0).sum()), hashlib.sha256(kept).hexdigest()))
     got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in repeats.remove_repeats(texts(spark, rows)).collect()]
     assert sorted(got, key=lambda r: r[0] or 0) == want
+
+
+def test_repeated_bytes_are_removed(spark):
+    rng = random.Random(8)
+    passage = "".join(rng.choices("abcdef é", k=300))
+    rows = [(1, None), (2, ""), (3, passage), (4, "x" * 99), (5, "new " + passage[40:200] + " text " + passage[:120]), (6, "ab" * 400),
+            (7, passage), (8, passage[:99]), (None, "start " + passage[250:] + "y" * 120)]
+    check_removed(spark, rows)
+
+
+def test_common_passage_in_many_surroundings(spark):
+    rng = random.Random(9)
+    passage = "".join(rng.choices("abcdefgh", k=140))
+    noise = ["".join(rng.choices("ijklmnop", k=90)) for _ in range(2600)]
+    rows = [(i, a + passage + b) for i, (a, b) in enumerate(zip(noise[::2], noise[1::2]), 1)]
+    rows += [(2000 + i, rows[i // 2][1]) for i in range(40)] + [(None, passage[:110] + "é")]
+    check_removed(spark, rows)
+
+
+def test_rows_with_one_id_and_text_are_one_document(spark):
+    text = "".join(random.Random(10).choices("abcdefgh", k=400))
+    assert [r.n_removed for r in repeats.remove_repeats(texts(spark, [(1, text), (1, text)])).collect()] == [0, 0]
+
+
+@pytest.mark.parametrize("mark", [0, int(repeats.MARK)])
+def test_copies_do_not_meet_in_one_shard(mark):
+    rng = random.Random(11)
+    passage = "".join(rng.choices("abcdefgh", k=400))
+    starts = (repeats.segments(np.frombuffer(passage.encode(), np.uint8))[1] + mark).astype("<u4").tobytes()
+    batch = pa.RecordBatch.from_arrays([pa.array(range(3000)), pa.array([5] * 3000), pa.array([passage] * 3000), pa.array([[starts]] * 3000)],
+                                       names=["doc", "digest", "text", "found"])
+    sent = pa.Table.from_batches(repeats._cut_segments([batch])).to_pylist()
+    assert {r["doc"] for r in sent if r["bytes"]} == {0}
+    assert max(Counter(r["key"] for r in sent if r["bytes"]).values()) == 1
+    assert sorted((r["doc"], r["start"], r["end"]) for r in sent if not r["bytes"]) == [(i, 0, 400) for i in range(1, 3000)]
