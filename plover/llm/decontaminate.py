@@ -3,8 +3,9 @@
 A passage of m characters that survives with at most e edits keeps one of any
 e + 1 pieces of it unchanged. So every benchmark item is cut into e + 1
 pieces, an Aho-Corasick scan finds the pieces in each document, and Myers'
-bit-parallel edit distance decides at each hit. Texts are compared in lower
-case with single spaces.
+bit-parallel edit distance decides at each hit. Short items count only
+unchanged and as whole words. Texts are compared in lower case with single
+spaces.
 """
 
 from __future__ import annotations
@@ -32,6 +33,11 @@ def pieces(length: int, errors: int) -> list[tuple[int, int]]:
     return list(zip(cuts, cuts[1:]))
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word of ``text`` goes on across ``start`` or ``end``."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 class Pattern:
     """One passage, prepared for searching within an edit budget."""
 
@@ -76,12 +82,16 @@ class PassageFinder:
     def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int):
         self.patterns: list[tuple[int, Pattern, Pattern]] = []
         self.automaton = ahocorasick.Automaton()
+        self.short: set[int] = set()
         places: dict[str, list[tuple[int, int]]] = {}
         for item_id, raw in items:
             text = normalise(raw)
-            if len(text) < min_chars:
+            if not text:
                 continue
             errors = int(len(text) * error_rate)
+            if len(text) < min_chars:
+                errors = 0
+                self.short.add(len(self.patterns))
             for start, end in pieces(len(text), errors):
                 places.setdefault(text[start:end], []).append((len(self.patterns), start))
             self.patterns.append((item_id, Pattern(text, errors), Pattern(text[::-1], errors)))
@@ -104,6 +114,8 @@ class PassageFinder:
                 slack = pattern.errors
                 if found.get(which, (1,))[0] == 0 or (which, start) in tried:
                     continue
+                if which in self.short and not whole_words(text, start, last + 1):
+                    continue
                 tried.add((which, start))
                 begin = max(0, start - slack)
                 window = text[begin:start + len(pattern.text) + slack]
@@ -123,8 +135,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", er
     ``docs`` needs ``key`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``. An item counts as found when some part of the document is
     within ``error_rate`` edits per character of it; the closest occurrence is
-    reported. Null and empty texts hold nothing, and items shorter than
-    ``min_chars`` are not searched. Repeated rows are reported once each.
+    reported. Items shorter than ``min_chars`` count only when they stand in the
+    document unchanged and as whole words. Null and empty texts hold nothing.
+    Repeated rows are reported once each.
 
     The benchmark is broadcast in blocks of at most about ``block_chars``
     characters, each searched in one pass over all documents.

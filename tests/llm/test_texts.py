@@ -75,6 +75,14 @@ def test_edited_passages_are_found(spark):
     assert blocks.count() == 2
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote  Emma?"), (2, "art"), (3, " "), (4, "2+2=")], "item_id long, text string")
+    docs = texts(spark, [(1, "Q: who wrote emma? A: Austen"), (2, "who wrote emmas?"), (3, "start party"), (4, "party (Art)"), (5, "12+2=14"), (6, "2+2= x"), (7, None)])
+    found = decontaminate.find_passages(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance, r.passage) for r in found) == [(1, 1, 0, "who wrote emma?"), (4, 2, 0, "art"), (6, 4, 0, "2+2=")]
+    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()) == [2, 3, 5, 7]
+
+
 def luhn(digits: str) -> bool:
     values = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
     return sum(v - 9 * (v > 9) for v in values) % 10 == 0
