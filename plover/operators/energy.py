@@ -97,16 +97,30 @@ def default_series(energies: list[str] = ENERGIES) -> dict[str, tuple[str, str]]
     return {e: (e.capitalize(), f"hsl({360 * i // len(energies)}, 65%, 45%)") for i, e in enumerate(energies)}
 
 
+def chapter_series(selected: list[str], chapter: str, chapters: dict[str, list[str]]) -> list[str]:
+    """The selected energies that the chapter allows, in selection order; if none, all that it allows.
+
+    A chapter that ``chapters`` does not name allows every selected energy.
+    """
+    allowed = chapters.get(chapter, selected)
+    return [e for e in selected if e in allowed] or list(allowed)
+
+
 def story_payload(df: DataFrame, series: dict[str, tuple[str, str]] | None = None, chapter: str = "", focus: str = "mix",
-                  title: str = "Energy mix", unit: str = "%", updated_at: int = 0) -> DataFrame:
+                  title: str = "Energy mix", unit: str = "%", updated_at: int = 0,
+                  chapters: dict[str, list[str]] | None = None) -> DataFrame:
     """One JSON payload per entity and year for a chart of the energy mix.
 
     ``{year, series: [{key, label, value_pct, color}], kpis: {total_energy,
     pct_renewables, co2}, focus, chapter, meta: {title, unit, updated_at}}``.
     ``series`` names the energies to show, in order, with label and colour;
     ``value_pct`` is the rescaled mix share. Absent figures are null.
+    ``chapters`` names the energies that each chapter allows and limits the
+    series as in ``chapter_series``; energies that only the chapter adds have
+    their default label and colour.
     """
-    shown = default_series() if series is None else series
+    looks = default_series() | (series or {})
+    shown = {e: looks.get(e) for e in chapter_series(list(default_series() if series is None else series), chapter, chapters or {})}
     unknown = [e for e in shown if e not in ENERGIES]
     if unknown:
         raise ValueError(f"unknown energies: {', '.join(unknown)}")

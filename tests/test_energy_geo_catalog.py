@@ -79,6 +79,19 @@ def test_story_payload_shape(spark, odd):
     assert doc["meta"]["title"] == "Roofs"
 
 
+def test_story_chapter_selects_energies(spark, odd):
+    chapters = {"Power": ["renewables", "nuclear"], "Roofs": ["solar"]}
+    picked = {"nuclear": ("Atom", "#00a"), "fossil": ("Coal", "#000"), "renewables": ("Wind", "#0a0")}
+
+    def shown(chapter):
+        row = energy.energy_story_payload(spark, odd, series=picked, chapter=chapter, chapters=chapters).first()
+        return [(s["key"], s["label"]) for s in json.loads(row.payload)["series"]]
+
+    assert shown("Power") == [("nuclear", "Atom"), ("renewables", "Wind")]
+    assert shown("Roofs") == [("solar", "Solar")]
+    assert shown("Other") == [("nuclear", "Atom"), ("fossil", "Coal"), ("renewables", "Wind")]
+
+
 def test_marker_values(spark):
     df = spark.createDataFrame([("a", "d", 9.0), ("a", "d", 400.0), ("a", "d", 10000.0), ("a", "d", None),
                                 ("a", "d", 12345.9)], "country string, disease string, cases double")
