@@ -17,6 +17,20 @@ def test_feature_matrix_matches_sql(spark, odd):
     assert_same(houses.house_feature_matrix(spark, odd), odd, houses.HOUSE_FEATURE_MATRIX_SQL)
 
 
+def test_grid_search_always_searches(spark, odd, monkeypatch):
+    calls = []
+
+    def search(*_):
+        calls.append(1)
+        return [("ridge", float(len(calls)), None, None, None, 0.5, True)]
+
+    monkeypatch.setattr(houses, "grid_search", search)
+    assert [houses.house_price_grid_search(spark, odd).first().alpha for _ in range(2)] == [1.0, 2.0]
+    stored = houses.stored_grid(spark, odd)
+    assert [r.alpha for r in stored.collect()] == [2.0] and len(calls) == 2
+    assert stored.columns == houses.house_price_grid_search(spark, odd).columns
+
+
 def test_feature_edge_rows(spark):
     train = spark.createDataFrame([(1, 1.0, "a"), (2, None, "b"), (3, 3.0, "b"), (4, 5.0, None), (5, 5.0, "a")],
                                   "Id long, x double, c string")
