@@ -74,7 +74,7 @@ class TokenTable(WordTable):
         """Ids of a whole text; null and empty texts have none."""
         self.restart_if_full()
         pieces = chunks(text)
-        if new := list(set(pieces).difference(self)):
+        if new := [piece for piece in dict.fromkeys(pieces) if piece not in self]:
             self.update(zip(new, self.encode(new)))
         return b"".join(map(self.__getitem__, pieces))
 
