@@ -27,6 +27,8 @@ from plover.llm.wordtable import WordTable, kept, small_batches
 from plover.session import ship_code
 
 BLOCK = 1 << 16
+#: New pieces in one call of the tokenizer; larger calls take longer per piece.
+TOGETHER = 300
 SCHEMA = ("part int, chunk int, n_ids long, docs array<struct<doc_id:bigint,n_ids:bigint>>, "
           "blocks array<struct<n_ids:int,planes:array<binary>>>")
 ARROW_SCHEMA = pa.schema([
@@ -70,13 +72,19 @@ class TokenTable(WordTable):
         cuts = [0, *np.searchsorted(starts, piece_ends).tolist()]
         return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
-    def text_ids(self, text: str | None) -> bytes:
-        """Ids of a whole text; null and empty texts have none."""
+    def ids_of(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of whole texts; null and empty texts have none. Their new pieces are tokenized together."""
         self.restart_if_full()
-        pieces = chunks(text)
-        if new := [piece for piece in dict.fromkeys(pieces) if piece not in self]:
-            self.update(zip(new, self.encode(new)))
-        return b"".join(map(self.__getitem__, pieces))
+        cut = [chunks(text) for text in texts]
+        known = [list(map(self.get, pieces)) for pieces in cut]
+        short = [i for i, ids in enumerate(known) if None in ids]
+        new = list(dict.fromkeys(piece for i in short for piece, ids in zip(cut[i], known[i]) if ids is None))
+        for start in range(0, len(new), TOGETHER):
+            some = new[start:start + TOGETHER]
+            self.update(zip(some, self.encode(some)))
+        for i in short:
+            known[i] = map(self.__getitem__, cut[i])
+        return list(map(b"".join, known))
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -> None:
@@ -106,8 +114,9 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -
 
         size = 0
         for batch in small_batches(batches):
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = tokens.text_ids(text) + end
+            doc_ids, texts = (c.to_pylist() for c in batch.columns)
+            for doc_id, ids in zip(doc_ids, tokens.ids_of(texts)):
+                ids += end
                 held.append(ids)
                 index.append({"doc_id": doc_id, "n_ids": len(ids) // 4})
                 size += len(ids) // 4

@@ -126,7 +126,7 @@ def test_automaton_agrees_with_merging(tokenizer):
         text = "".join(rng.choices(parts, k=rng.randint(1, 14)))
         ids = [int(i) for c in bpe.chunks(text) for i in np.frombuffer(automaton.encode_chunk(c), "<u4")]
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(table.text_ids(text), "<u4").tolist() == ids
+        assert np.frombuffer(table.ids_of([text])[0], "<u4").tolist() == ids
         assert automaton.decode(ids) == tokenizer.decode(ids, skip_special_tokens=False)
 
 
