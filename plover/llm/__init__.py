@@ -13,4 +13,7 @@ Each module is one operator over a DataFrame of texts, URLs or vectors;
 ``repeats``       long byte strings repeated across documents
 ``vector_search`` exact top-k inner products over quantised vectors
 ``urls``          URL rules and a character language-model filter
+``manifest``      hash tree over a table, with proofs for single rows
+``negatives``     hard negatives for contrastive training
+``pieces``        SentencePiece encoding and decoding by distinct words
 """

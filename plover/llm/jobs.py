@@ -7,21 +7,25 @@ returns one DataFrame.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.llm import bpe, decontaminate, language, pii, repeats, shingle_join, token_store, toxicity, urls, vector_search
+from plover.llm import (bpe, decontaminate, language, manifest, negatives, pieces, pii, repeats, shingle_join, token_store, toxicity, urls,
+                        vector_search)
 from plover.session import scratch_dir
 from plover.sources.tables import read_table
 
 
 #: The tokenizer file that the token jobs use, in the folder named by ``TOKENIZER_DIR``.
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: The SentencePiece model in the same folder.
+PIECE_FILE = "piece_bpe_32k.model"
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(folder: str | None = None, file: str = TOKENIZER_FILE) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
 
 
 #: What to do with URLs of a host and its subdomains whose path begins as given.
@@ -136,3 +140,46 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """
     return repeats.remove_repeats(read_table(spark, root, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Hash tree over all documents by language, with a tampering test on a third of them.
+
+    ``doc_id``, ``leaf``, ``subroot`` of the language, ``root``,
+    ``proof_sha256`` of the siblings up to the root, ``folded_root`` from the
+    tested text (lower-cased where the id's CRC-32 is divisible by 3),
+    ``verified``: whether that is the root.
+    """
+    docs = read_table(spark, root, "documents")
+    head = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    tested = F.when(id_remainder(3) == 0, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    leaves = docs.select(F.col("lang").alias("part"), F.col("doc_id").alias("key"), manifest.record_hash(*head, F.col("text")).alias("leaf"),
+                         manifest.record_hash(*head, tested).alias("tested"))
+    sealed = manifest.seal(leaves)
+    return (sealed.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root", manifest.proof_hash(F.col("path")).alias("proof_sha256"),
+                          manifest.folded(F.col("tested"), F.col("path")).alias("folded_root"))
+                  .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded by the SentencePiece model and decoded again.
+
+    ``doc_id``, ``n_tokens``, ``ids_sha256`` (decimal ids joined by commas),
+    ``decoded_sha256``.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    coded = pieces.encode(docs, tokenizer_path(file=PIECE_FILE))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth vector: close to it as its positives are, under another label.
+
+    Labels of every seventh vector are first shifted by one class.
+    ``anchor_id, positive_id, rank, negative_id, positive_score, negative_score``.
+    """
+    rows = read_table(spark, root, "embeddings").select(
+        "vec_id", "embedding", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"))
+    return negatives.mine(rows, rows.where("vec_id % 100 = 0"))

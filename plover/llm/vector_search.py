@@ -61,13 +61,13 @@ def usable(column: str):
     return F.col(column).isNotNull() & F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
 
 
-def to_integers(batch: pa.RecordBatch, at: int, width: int) -> np.ndarray:
-    """The vectors of a batch as ``floor(1024 x)``; missing components count as 0, further ones are left out."""
+def to_integers(batch: pa.RecordBatch, at: int, width: int, scale: int = SCALE) -> np.ndarray:
+    """The vectors of a batch as ``floor(scale * x)``; missing components count as 0, further ones are left out."""
     lists = batch.column(at)
-    ends = lists.offsets.to_numpy()
-    flat = np.floor(lists.values.to_numpy().astype(np.float64) * SCALE)
+    ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    flat = np.floor(lists.flatten().to_numpy().astype(np.float64) * scale)
     if len(ends) > 1 and (np.diff(ends) == width).all():
-        return flat[ends[0]:ends[-1]].reshape(-1, width)
+        return flat.reshape(-1, width)
     out = np.zeros((len(lists), width))
     for i, (a, b) in enumerate(zip(ends, ends[1:])):
         out[i, :min(width, b - a)] = flat[a:b][:width]
