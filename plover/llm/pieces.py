@@ -95,16 +95,16 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", out: str =
     ship_code(spark, plover)
     shared = spark.sparkContext.broadcast(read_model(spark, model_path))
     key = uuid.uuid4().hex
-    others = [c for c in docs.columns if c not in (out, decoded)]
-    rest = docs.select(*(f"`{c}`" for c in others), docs[text_col].alias("_text"))
-    schema = T.StructType([*rest.schema.fields[:-1], T.StructField(out, T.ArrayType(T.IntegerType())), T.StructField(decoded, T.StringType())])
+    docs = docs.drop(out, decoded)
+    text_at = docs.columns.index(text_col)
+    schema = T.StructType([*docs.schema.fields, T.StructField(out, T.ArrayType(T.IntegerType())), T.StructField(decoded, T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = kept((key, "pieces"), lambda: PieceTable(shared.value))
         for batch in small_batches(batches):
-            ids, texts = zip(*map(table.round_trip, batch.column(batch.num_columns - 1).to_pylist()))
+            ids, texts = zip(*map(table.round_trip, batch.column(text_at).to_pylist()))
             ends = np.cumsum([0, *map(len, ids)]) // 4
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists, pa.array(texts, pa.string())], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists, pa.array(texts, pa.string())], names=schema.names)
 
-    return rest.mapInArrow(run, schema)
+    return docs.mapInArrow(run, schema)
