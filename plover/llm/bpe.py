@@ -27,12 +27,15 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 import plover
 from plover.llm.wordtable import WordTable, kept, small_batches
 from plover.session import ship_code
 
 ARC_LIMIT = 300_000
+#: First character after the Latin letters that all Unicode versions agree on.
+LATIN_END = "\u0250"
 
 
 def byte_letters() -> list[str]:
@@ -62,7 +65,10 @@ class TokenAutomaton:
         self.labels = {i: token for token, i in vocab.items()}
         self.added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.labels |= {i: token for token, i in self.added.items()}
-        self.split = regex.compile(next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"))
+        pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.split = regex.compile(pattern)
+        self.normalise_any = Tokenizer.from_str(source).normalizer.normalize_str
+        self.split_any = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
         self.split_added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self._add_gadgets(vocab, [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]])
         self._add_spelling(vocab)
@@ -158,6 +164,16 @@ class TokenAutomaton:
             at = start[at]
         return out[::-1]
 
+    def pre_split(self, part: str) -> list[str]:
+        """Lower-cased words of a text piece.
+
+        Latin letters are split here; for all others the tokenizer library
+        decides what is a letter, as its Unicode tables differ from Python's.
+        """
+        if max(part) < LATIN_END:
+            return self.split.findall(unicodedata.normalize("NFC", part).lower())
+        return [word for word, _ in self.split_any(self.normalise_any(part))]
+
     def encode_chunk(self, chunk: str) -> bytes:
         """Ids of a text piece without white space, as little-endian 32-bit integers."""
         ids: list[int] = []
@@ -165,8 +181,7 @@ class TokenAutomaton:
             if part in self.added:
                 ids.append(self.added[part])
             elif part:
-                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                for word in self.split.findall(plain):
+                for word in self.pre_split(part):
                     ids += self.words[word]
         self.words.restart_if_full()
         if len(self.arcs) > ARC_LIMIT:

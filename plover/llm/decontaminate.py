@@ -3,8 +3,8 @@
 A passage of m characters that survives with at most e edits keeps one of any
 e + 1 pieces of it unchanged. So every benchmark item is cut into e + 1
 pieces, an Aho-Corasick scan finds the pieces in each document, and Myers'
-bit-parallel edit distance decides at each hit. Short items count only
-unchanged and as whole words. Texts are compared in lower case with single
+bit-parallel edit distance decides at each hit. Letters by which a word goes on
+past the passage count as edits. Texts are compared in lower case with single
 spaces.
 """
 
@@ -33,9 +33,14 @@ def pieces(length: int, errors: int) -> list[tuple[int, int]]:
     return list(zip(cuts, cuts[1:]))
 
 
-def whole_words(text: str, start: int, end: int) -> bool:
-    """Whether no word of ``text`` goes on across ``start`` or ``end``."""
-    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+def overhang(text: str, start: int, end: int, most: int) -> int:
+    """Letters by which words of ``text`` go on before ``start`` and after ``end``, counted up to ``most`` on each side."""
+    left, right = start, end
+    while left and start - left < most and text[left - 1].isalnum() and text[left].isalnum():
+        left -= 1
+    while right < len(text) and right - end < most and text[right - 1].isalnum() and text[right].isalnum():
+        right += 1
+    return start - left + right - end
 
 
 class Pattern:
@@ -79,19 +84,15 @@ class Pattern:
 class PassageFinder:
     """All passages of one block of benchmark items, searched at once."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float):
         self.patterns: list[tuple[int, Pattern, Pattern]] = []
         self.automaton = ahocorasick.Automaton()
-        self.short: set[int] = set()
         places: dict[str, list[tuple[int, int]]] = {}
         for item_id, raw in items:
             text = normalise(raw)
             if not text:
                 continue
             errors = int(len(text) * error_rate)
-            if len(text) < min_chars:
-                errors = 0
-                self.short.add(len(self.patterns))
             for start, end in pieces(len(text), errors):
                 places.setdefault(text[start:end], []).append((len(self.patterns), start))
             self.patterns.append((item_id, Pattern(text, errors), Pattern(text[::-1], errors)))
@@ -114,29 +115,28 @@ class PassageFinder:
                 slack = pattern.errors
                 if found.get(which, (1,))[0] == 0 or (which, start) in tried:
                     continue
-                if which in self.short and not whole_words(text, start, last + 1):
-                    continue
                 tried.add((which, start))
                 begin = max(0, start - slack)
                 window = text[begin:start + len(pattern.text) + slack]
                 hit = pattern.search(window)
                 if hit and hit[0] < found.get(which, (slack + 1,))[0]:
                     distance, end = hit
-                    start_back = backwards.search(window[:end][::-1])
-                    passage = window[end - start_back[1]:end]
-                    found[which] = (distance, item_id, passage)
+                    first = end - backwards.search(window[:end][::-1])[1]
+                    distance += overhang(text, begin + first, begin + end, slack + 1)
+                    if distance < found.get(which, (slack + 1,))[0]:
+                        found[which] = (distance, item_id, window[first:end])
         return sorted((item_id, distance, passage) for distance, item_id, passage in found.values())
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", error_rate: float = 0.05,
-                  min_chars: int = 30, block_chars: int = 4_000_000) -> DataFrame:
+                  block_chars: int = 4_000_000) -> DataFrame:
     """One row per document and benchmark item found in it: ``key, item_id, distance, passage``.
 
     ``docs`` needs ``key`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``. An item counts as found when some part of the document is
-    within ``error_rate`` edits per character of it; the closest occurrence is
-    reported. Items shorter than ``min_chars`` count only when they stand in the
-    document unchanged and as whole words. Null and empty texts hold nothing.
+    within ``error_rate`` edits per character of it, rounded down; the closest
+    occurrence is reported. Items too short for an edit must therefore stand in
+    the document unchanged and as whole words. Null and empty texts hold nothing.
     Repeated rows are reported once each.
 
     The benchmark is broadcast in blocks of at most about ``block_chars``
@@ -145,16 +145,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", er
     ship_code(docs.sparkSession, plover)
     schema = docs.limit(0).select(F.col(key), F.lit(0).cast("long").alias("item_id"), F.lit(0).alias("distance"),
                                   F.lit("").alias("passage")).schema
-    parts = [_search_block(docs.select(key, "text"), items, schema, error_rate, min_chars) for items in _blocks(benchmark, block_chars)]
+    parts = [_search_block(docs.select(key, "text"), items, schema, error_rate) for items in _blocks(benchmark, block_chars)]
     return reduce(DataFrame.unionAll, parts)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_chars: int = 30,
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05,
                       block_chars: int = 4_000_000) -> DataFrame:
     """The rows of ``docs`` in which ``find_passages`` finds nothing, with all their columns and no shuffle."""
     ship_code(docs.sparkSession, plover)
     for items in _blocks(benchmark, block_chars):
-        docs = _clean_rows(docs, items, error_rate, min_chars)
+        docs = _clean_rows(docs, items, error_rate)
     return docs
 
 
@@ -167,23 +167,23 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int,
         yield [(r.item_id, r.text) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
 
 
-def _clean_rows(docs: DataFrame, items: list[tuple[int, str]], error_rate: float, min_chars: int) -> DataFrame:
+def _clean_rows(docs: DataFrame, items: list[tuple[int, str]], error_rate: float) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = PassageFinder(shared.value, error_rate, min_chars)
+        finder = PassageFinder(shared.value, error_rate)
         for batch in small_batches(batches):
             yield batch.filter(pa.array([not finder.find(text) for text in batch.column(at).to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 
 
-def _search_block(docs: DataFrame, items: list[tuple[int, str]], schema, error_rate: float, min_chars: int) -> DataFrame:
+def _search_block(docs: DataFrame, items: list[tuple[int, str]], schema, error_rate: float) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = PassageFinder(shared.value, error_rate, min_chars)
+        finder = PassageFinder(shared.value, error_rate)
         for batch in small_batches(batches):
             rows = [(i, *hit) for i, text in enumerate(batch.column(1).to_pylist()) for hit in finder.find(text)]
             at = pa.array([r[0] for r in rows], pa.int64())

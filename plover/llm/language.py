@@ -9,7 +9,6 @@ known. A text's score per language is the mean over its words.
 from __future__ import annotations
 
 import math
-import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
@@ -18,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ from plover.llm.wordtable import VectorTable, kept, small_batches
 from plover.session import ship_code
 
 MAX_N = 5
-WORDS = re.compile(r"[^\W\d_]+")
+WORDS = regex.compile(r"\p{L}+")
 UNDETERMINED = "und"
 
 

@@ -82,6 +82,8 @@ KINDS = tuple(dict.fromkeys(d.kind for d in BASE + ADDED))
 
 
 BLOCK = 64
+#: Characters that are redacted at once.
+CUT = 4096
 
 
 def _add(values: Column) -> Column:
@@ -158,19 +160,22 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     found = find_personal_data(docs, text_col, "_base_spans", "_spans")
     text = F.col(f"`{text_col}`")
-    first = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("kind"))
-
-    def merge(acc: Column, s: Column) -> Column:
-        last = F.element_at(acc, -1)
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"), last["kind"].alias("kind"))
-        single = F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
-        return F.when(s["start"] < last["end"], F.concat(F.slice(acc, F.lit(1), F.size(acc) - 1), F.array(joined))).otherwise(
-            F.concat(acc, F.array(single)))
-
-    merged = F.aggregate(F.col("_spans"), F.array(first), merge)
-    parts = F.transform(F.col("_merged"), lambda s, i: F.concat(
-        F.when(s["kind"] == "", "").otherwise(F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))),
-        F.substr(text, s["end"] + 1, F.coalesce(F.get(F.col("_merged"), i + 1)["start"], F.length(text)) - s["end"])))
-    return (found.withColumn("_merged", merged)
-                 .withColumn(text_col, F.when(F.size("_spans") == 0, text).otherwise(F.array_join(parts, "")))
-                 .drop("_merged", "_spans", "_base_spans"))
+    within = lambda s, at: (s["start"] >= at) & (s["start"] < at + CUT)
+    # Long texts are redacted in blocks, so that no step copies the whole text. ``upto`` is where the last span so far ends.
+    blocks = F.transform(F.sequence(F.lit(0), F.length(text), F.lit(CUT)), lambda at: F.struct(
+        at.alias("at"), F.substr(text, at + 1, F.lit(CUT)).alias("text"), F.filter("_spans", lambda s: within(s, at)).alias("spans")))
+    state = lambda text, upto: F.struct(text.alias("text"), upto.cast("int").alias("upto"))
+
+    def redact_block(done: Column, block: Column) -> Column:
+        rest = lambda upto: F.greatest(upto - block["at"], F.lit(0))
+        hide = lambda so_far, s: F.when(s["start"] < so_far["upto"], state(so_far["text"], F.greatest(so_far["upto"], s["end"]))).otherwise(state(
+            F.concat(so_far["text"], F.substr(block["text"], rest(so_far["upto"]) + 1, s["start"] - block["at"] - rest(so_far["upto"])),
+                     F.lit("<"), F.upper(s["kind"]), F.lit(">")), s["end"]))
+        return F.concat(done, F.array(F.aggregate(
+            block["spans"], state(F.lit(""), F.element_at(done, -1)["upto"]), hide,
+            lambda end: state(F.concat(end["text"], F.substr(block["text"], rest(end["upto"]) + 1, F.lit(CUT))), end["upto"]))))
+
+    parts = F.aggregate(F.col("_blocks"), F.array(state(F.lit(""), F.lit(0))), redact_block)
+    return (found.withColumn("_blocks", F.when(F.size("_spans") > 0, blocks))
+                 .withColumn(text_col, F.when(F.size("_spans") == 0, text).otherwise(F.array_join(F.transform(parts, lambda p: p["text"]), "")))
+                 .drop("_blocks", "_spans", "_base_spans"))

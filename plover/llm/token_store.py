@@ -92,12 +92,12 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -
 
     Each document's ids end with ``end_id``; null and empty texts have only
     that. Rows are in ascending order of ``doc_id`` (null first), repeated ids
-    by text.
+    by a hash of their text.
     """
     spark = docs.sparkSession
     ship_code(spark, plover)
     shared = spark.sparkContext.broadcast(read_tokenizer(spark, tokenizer_path))
-    order = [F.col("doc_id").asc_nulls_first(), F.col("text").asc_nulls_first()]
+    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = kept(path, lambda: TokenTable(shared.value))

@@ -274,3 +274,41 @@ def test_copies_do_not_meet_in_one_shard(mark):
     assert {r["doc"] for r in sent if r["bytes"]} == {0}
     assert max(Counter(r["key"] for r in sent if r["bytes"]).values()) == 1
     assert sorted((r["doc"], r["start"], r["end"]) for r in sent if not r["bytes"]) == [(i, 0, 400) for i in range(1, 3000)]
+
+
+def test_number_signs_are_no_letters(spark):
+    learned = spark.createDataFrame([(i, "the river was cold", "en") for i in range(5)], "doc_id long, text string, lang string")
+    docs = texts(spark, [(1, "½"), (2, "② ③ ²"), (3, "the ²")])
+    got = {r.doc_id: r.lang_pred for r in language.identify_language(docs, language.fit_language_model(learned)).collect()}
+    assert got == {1: "und", 2: "und", 3: "en"}
+
+
+def test_rare_characters_split_as_in_the_library():
+    path = jobs.tokenizer_path()
+    with open(path, encoding="utf-8") as file:
+        automaton = bpe.TokenAutomaton(file.read())
+    library = Tokenizer.from_file(path)
+    for start in range(0x21, 0x20000, 7):
+        text = f"a{chr(start)}1" if not 0xD800 <= start < 0xE000 else "a"
+        for piece in bpe.chunks(text):
+            assert np.frombuffer(automaton.encode_chunk(piece), "<u4").tolist() == library.encode(piece, add_special_tokens=False).ids, hex(start)
+
+
+def test_benchmark_items_of_all_lengths_follow_one_rule(spark):
+    words = "seven brown foxes crossed the icy bridge at dawn"
+    benchmark = spark.createDataFrame([(n, words[:n]) for n in (5, 19, 20, 29, 30, 41)], "item_id long, text string")
+    edit = lambda n: words[:n - 2] + "#" + words[n - 1:n]
+    rows = [(n, f"so {words[:n]} it") for n in (5, 19, 20, 29, 30, 41)] + [(100 + n, f"so {edit(n)} it") for n in (5, 19, 20, 29, 30, 41)]
+    rows += [(205, f"so {words[:5]}th it"), (220, f"so {words[:20]}x it")]
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_passages(texts(spark, rows), benchmark).collect()}
+    for n in (5, 19, 20, 29, 30, 41):
+        assert (n, n) in found and ((100 + n, n) in found) == (n >= 20)
+    assert (205, 5) not in found and (220, 20) in found
+
+
+def test_redaction_of_very_long_texts(spark):
+    parts = [f"mail{i}@host{i}.org or 10.0.0.{i % 256} " for i in range(8_000)]
+    text = "".join(parts)
+    clean = pii.redact(texts(spark, [(1, text), (2, "x" * 4095 + " a@b.org"), (3, None)])).orderBy("doc_id").collect()
+    assert clean[0].text == "<EMAIL> or <IP> " * 8_000
+    assert clean[1].text in ("x" * 4095 + " <EMAIL>",) and clean[2].text is None
