@@ -1,23 +1,17 @@
 """Regression and classification models on MLlib, with their objectives stated.
 
 MLlib minimises mean losses and scales penalties differently from the
-textbook objectives, so each helper converts its parameter:
+textbook objectives, so helpers convert their parameters.
 
-* ridge, ``SSE + alpha·Σw²``: MLlib regParam = alpha·std(y)/n (L-BFGS);
-* lasso, ``SSE/(2n) + alpha·Σ|w|``: MLlib regParam = alpha;
-* L2 logistic with C, ``C·Σ log-loss + ½‖w‖²``: MLlib regParam = 1/(C·n);
-
-all without internal standardisation and with a free intercept.
+L2 logistic with C, ``C·Σ log-loss + ½‖w‖²``, has the MLlib regParam 1/(C·n),
+without internal standardisation and with a free intercept.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 ROWS_PER_PARTITION = 200_000
@@ -38,25 +32,6 @@ def sized_for_training(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITI
     return sized.persist(), n
 
 
-def _n_and_std(df: DataFrame, label: str) -> tuple[int, float]:
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp(label).alias("s")).collect()[0]
-    return int(row.n), float(row.s or 0.0)
-
-
-def fit_ridge(df: DataFrame, alpha: float, features: str = "features", label: str = "label"):
-    """Ridge regression minimising SSE + alpha·Σw² with a free intercept."""
-    n, sy = _n_and_std(df, label)
-    reg = alpha * sy / max(n, 1) if sy > 0 else 0.0
-    return LinearRegression(featuresCol=features, labelCol=label, regParam=reg, elasticNetParam=0.0,
-                            standardization=False, solver="l-bfgs", maxIter=1000, tol=1e-10).fit(df)
-
-
-def fit_lasso(df: DataFrame, alpha: float, features: str = "features", label: str = "label"):
-    """Lasso minimising SSE/(2n) + alpha·Σ|w| with a free intercept."""
-    return LinearRegression(featuresCol=features, labelCol=label, regParam=alpha, elasticNetParam=1.0,
-                            standardization=False, maxIter=1000, tol=1e-10).fit(df)
-
-
 def boosted_regressor(n_trees: int, depth: int, rate: float, features: str = "features",
                       label: str = "label", seed: int = 42) -> GBTRegressor:
     """Gradient-boosted regression trees with squared loss."""
@@ -94,7 +69,3 @@ def boosted_classifier(n_trees: int = 400, depth: int = 5, rate: float = 0.05, f
                          subsamplingRate=0.9, featureSubsetStrategy="0.9", seed=seed, maxMemoryInMB=512,
                          checkpointInterval=10)
 
-
-def rmse_per_iteration(model, df: DataFrame) -> list[float]:
-    """RMSE of a boosted regressor after each number of trees, on ``df``."""
-    return [math.sqrt(v) for v in model.evaluateEachIteration(df, "squared")]

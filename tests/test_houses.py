@@ -6,8 +6,8 @@ import os
 
 import numpy as np
 
+from plover.operators import boosting, linear
 from plover.operators import features as FX
-from plover.operators import models as ML
 from plover.operators.ranking import table_fingerprint
 from plover.plans import houses
 from tests.oracle import assert_same
@@ -17,18 +17,47 @@ def test_feature_matrix_matches_sql(spark, odd):
     assert_same(houses.house_feature_matrix(spark, odd), odd, houses.HOUSE_FEATURE_MATRIX_SQL)
 
 
-def test_grid_search_always_searches(spark, odd, monkeypatch):
-    calls = []
+def test_feature_profile(spark, odd, small):
+    for root in (odd, small):
+        assert_same(houses.house_feature_profile(spark, root), root, houses.HOUSE_FEATURE_PROFILE_SQL)
+    table = spark.createDataFrame([(1, None, "b", 2.0), (2, None, "a", 4.0), (3, None, None, None)], "Id long, `no.value` int, t string, x double")
+    got = {r.feature: tuple(r)[1:] for r in FX.profile_features(table, ["Id"]).collect()}
+    assert got == {"no.value": ("numeric", 3, 0, None, None), "x": ("numeric", 1, 2, 3.0, None), "t": ("categorical", 1, 2, None, "a")}
 
-    def search(*_):
-        calls.append(1)
-        return [("ridge", float(len(calls)), None, None, None, 0.5, True)]
 
-    monkeypatch.setattr(houses, "grid_search", search)
-    assert [houses.house_price_grid_search(spark, odd).first().alpha for _ in range(2)] == [1.0, 2.0]
-    stored = houses.stored_grid(spark, odd)
-    assert [r.alpha for r in stored.collect()] == [2.0] and len(calls) == 2
-    assert stored.columns == houses.house_price_grid_search(spark, odd).columns
+def test_grid_search_and_refit(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "sf0.01")
+    grid = houses.house_price_grid_search(spark, root).collect()
+    assert len(grid) == 16 and [r.best for r in grid].count(True) == 1
+    best = next(r for r in grid if r.best)
+    assert best.rmse_mean == min(r.rmse_mean for r in grid) < 0.15
+    assert [tuple(r) for r in houses.stored_grid(spark, root).collect()] == [tuple(r) for r in grid]
+    prices = houses.house_price_refit_predict(spark, root, str(tmp_path / "refit")).toPandas()
+    assert len(prices) == houses.houses(spark, root).where("SalePrice IS NULL").count() and (prices.SalePrice > 0).all()
+    assert houses.holdout_r2(spark, root, tuple(best)[:5]) >= 0.7
+
+
+def test_cells_give_the_trees_of_single_rows():
+    """Growing on cells equals growing on rows, and a deep tree with full steps fits every cell's mean."""
+    rng = np.random.default_rng(5)
+    codes, y = rng.integers(0, 4, (400, 2)), rng.normal(size=400)
+    found, cell = np.unique(codes, axis=0, return_inverse=True)
+    n, total = np.bincount(cell).astype(float), np.bincount(cell, y)
+    ordered = np.array([True, False])
+    by_cell = boosting.grow(found, ordered, n, total, [3, 20], 0.3, 2)
+    by_row = boosting.grow(codes, ordered, np.ones(400), y, [3, 20], 0.3, 2)
+    for size in (3, 20):
+        assert np.allclose(by_cell[size][cell], by_row[size])
+    assert np.allclose(boosting.grow(found, ordered, n, total, [200], 1.0, 4)[200], total / n, atol=1e-6)
+
+
+def test_first_split_is_the_best_one():
+    rng = np.random.default_rng(6)
+    codes, y = rng.integers(0, 6, (300, 2)), rng.normal(size=300)
+    fitted = boosting.grow(codes, np.array([True, False]), np.ones(300), y, [1], 1.0, 1)[1]
+    sides = [codes[:, 0] <= b for b in range(6)] + [codes[:, 1] == b for b in range(6)]
+    errors = [sum(((y[s] - y[s].mean()) ** 2).sum() for s in (side, ~side)) for side in sides if 0 < side.sum() < 300]
+    assert np.isclose(((y - fitted) ** 2).sum(), min(errors))
 
 
 def test_feature_edge_rows(spark):
@@ -53,16 +82,25 @@ def test_kfold_sizes(spark, odd):
     assert folds.sort_values("Id").reset_index(drop=True).equals(again)
 
 
-def test_ridge_matches_numpy(spark):
-    from pyspark.ml.linalg import Vectors
+def test_linear_optima(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(120, 3)) * [1, 4, 0.3]
     y = x @ [1.5, -0.5, 2.0] + 3 + rng.normal(size=120)
-    df = spark.createDataFrame([(Vectors.dense(a), float(b)) for a, b in zip(x, y)], ["features", "label"])
+    rows = spark.createDataFrame([(i % 2, a.tolist(), float(b)) for i, (a, b) in enumerate(zip(x, y))], "part int, features array<double>, label double")
+    moments = linear.feature_moments(rows.repartition(7), ["part"])
+    whole = linear.Moments.merged(list(moments.values()))
     xc, yc = x - x.mean(0), y - y.mean()
-    want = np.linalg.solve(xc.T @ xc + 10 * np.eye(3), xc.T @ yc)
-    got = ML.fit_ridge(df, 10.0).coefficients.toArray()
-    assert np.allclose(got, want, atol=1e-5)
+    ridge = whole.ridge(10.0)
+    assert np.allclose(ridge.weights, np.linalg.solve(xc.T @ xc + 10 * np.eye(3), xc.T @ yc))
+    for alpha in (0.01, 0.3, 1.0):
+        lasso = whole.lasso(alpha)
+        slope = xc.T @ (yc - xc @ lasso.weights) / 120
+        used = lasso.weights != 0
+        assert np.allclose(slope[used], alpha * np.sign(lasso.weights[used])) and (np.abs(slope[~used]) <= alpha + 1e-9).all()
+    half = np.arange(120) % 2 == 0
+    errors = y[half] - x[half] @ ridge.weights - ridge.intercept
+    rmse, r2 = moments[(0,)].score(ridge)
+    assert np.isclose(rmse, np.sqrt((errors ** 2).mean())) and np.isclose(r2, 1 - (errors ** 2).sum() / ((y[half] - y[half].mean()) ** 2).sum())
 
 
 def test_cv_quality(spark, data_root, tmp_path):
