@@ -159,3 +159,36 @@ def preview_features(docs: DataFrame, text_col: str = "content", n: int = 3) ->
                         F.slice(F.coalesce("_doc.features", F.array()), 1, n).alias("preview"))
                 .select("*", F.posexplode_outer("preview").alias("position", "feature"))
                 .drop("preview"))
+
+
+def _get(value: str, path: str, kind: str) -> Column:
+    return F.try_variant_get(value, path, kind)
+
+
+def geojson_features(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Features of the GeoJSON documents ``href, body``, and the documents set aside.
+
+    The first table has one row per feature: ``href, position, name,
+    geometry_type`` and the box ``lon_min, lat_min, lon_max, lat_max`` around
+    all its points. Missing geometries and names give nulls. The second has
+    ``href`` and the ``reason`` why a body is not a FeatureCollection.
+    """
+    # With a mark after the body in one list, text that follows a complete document makes the list invalid or longer.
+    parsed = docs.select("href", "body", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"end"]'))).alias("_list"))
+    whole = F.coalesce(F.size(_get("_list", "$", "array<variant>")) == 2, F.lit(False))
+    parsed = parsed.select("href", "body", whole.alias("_whole"), _get("_list", "$[0].type", "string").alias("_type"),
+                           _get("_list", "$[0].features", "array<variant>").alias("_features"))
+    usable = F.col("_whole") & F.coalesce(F.col("_type") == "FeatureCollection", F.lit(False)) & F.col("_features").isNotNull()
+    reason = (F.when(F.col("body").isNull(), "no body").when(~F.col("_whole"), "not valid JSON")
+               .when(~F.coalesce(F.col("_type") == "FeatureCollection", F.lit(False)), "not a FeatureCollection").otherwise("features are not a list"))
+    features = parsed.where(usable).select("href", F.posexplode("_features").alias("position", "_feature"))
+    # A point is an innermost list, however deep the geometry nests it.
+    points = F.coalesce(_get("_feature", "$.geometry.coordinates", "variant"), _get("_feature", "$.geometry.geometries", "variant"))
+    text = F.regexp_replace(F.to_json(points), r'"bbox":\[[^\]]*\]', "")
+    number = r"(-?[0-9][0-9.eE+-]*)"
+    part = lambda group: F.transform(F.regexp_extract_all(text, F.lit(rf"\[{number},{number}[^\[\]]*\]"), F.lit(group)), lambda x: x.cast("double"))
+    boxed = features.select("href", "position", _get("_feature", "$.properties.name", "string").alias("name"),
+                            _get("_feature", "$.geometry.type", "string").alias("geometry_type"), part(1).alias("_lon"), part(2).alias("_lat"))
+    return (boxed.select("href", "position", "name", "geometry_type", F.array_min("_lon").alias("lon_min"), F.array_min("_lat").alias("lat_min"),
+                         F.array_max("_lon").alias("lon_max"), F.array_max("_lat").alias("lat_max")),
+            parsed.where(~usable).select("href", reason.alias("reason")))

@@ -1,14 +1,13 @@
 """Cleaning and shaping helpers shared by the jobs.
 
-Coercions never fail a job on bad values: unparsable numbers and dates
-become null (``try_cast``), and columns that are absent are ignored.
+Unless stated, coercions never fail a job on bad values: unparsable numbers and
+dates become null (``try_cast``), and columns that are absent are ignored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plover.functions.parsing import nan_to_null, parse_year
 
@@ -49,28 +48,16 @@ def drop_missing(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
     return df.dropna(how="any", subset=subset)
 
 
-def feature_roles(df: DataFrame, target: str, candidates: list[str] | None = None,
-                  exclude: list[str] | None = None) -> tuple[list[str], list[str]]:
-    """Numeric and categorical feature columns, by declared type.
-
-    From ``candidates`` if given (absent ones skipped), else every column
-    except the target and ``exclude`` (ids are never features).
-    """
-    skip = {target, *(exclude or [])}
-    cols = [c for c in (candidates or df.columns) if c in df.columns and c not in skip]
-    numeric = [c for c in cols if isinstance(df.schema[c].dataType, T.NumericType)]
-    categorical = [c for c in cols if c not in numeric]
-    return numeric, categorical
-
-
 def to_series(df: DataFrame, date_col: str | None = None, value_col: str | None = None) -> DataFrame:
     """A (ds, y) series: guesses the date column (date, ds, time, timestamp,
-    else the first) and value column (y, sales, value, else the second);
-    rows with a null date or value are dropped."""
+    else the first) and value column (y, sales, value, else the second),
+    ignoring case. Rows without a date or value are dropped; a date that cannot
+    be read is an error."""
     lower = {c.lower(): c for c in df.columns}
     d = date_col or next((lower[c] for c in DATE_CANDIDATES if c in lower), df.columns[0])
     v = value_col or next((lower[c] for c in VALUE_CANDIDATES if c in lower), df.columns[1])
-    out = df.select(F.col(d).try_cast("date").alias("ds"), nan_to_null(F.col(v).try_cast("double")).alias("y"))
+    day = F.coalesce(F.col(d).try_cast("date"), F.raise_error(F.concat(F.lit(f"unreadable date in column {d}: "), F.col(d).cast("string"))).cast("date"))
+    out = df.select(F.when(F.col(d).isNotNull(), day).alias("ds"), nan_to_null(F.col(v).try_cast("double")).alias("y"))
     return out.dropna()
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plover.operators import catalog as C
 from plover.session import scratch_dir
@@ -83,3 +84,20 @@ def catalog_ingest_from_dumps(spark: SparkSession, dumps_dir: str) -> DataFrame:
     """Ingest ``collections.jsonl`` and ``items.jsonl`` found in ``dumps_dir``."""
     return ingest_catalog(spark, os.path.join(dumps_dir, "collections.jsonl"),
                           os.path.join(dumps_dir, "items.jsonl"), scratch_dir(spark, "catalog"))
+
+
+def catalog_feature_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Map features behind the catalogue's assets, with their bounding boxes.
+
+    Writes ``features``, one row per asset and feature, and ``set_aside``, the
+    documents that are not a FeatureCollection or that no asset points to, with
+    the reason. Returns the features.
+    """
+    out = out_dir or scratch_dir(spark, "catalog-features")
+    docs = read_table(spark, root, "asset_documents")
+    features, unusable = C.geojson_features(docs)
+    assets = C.list_assets(read_table(spark, root, "stac_items")).where(F.col("href").isNotNull()).select("item_id", "asset_key", "href")
+    unknown = docs.join(assets, "href", "left_anti").select("href", F.lit("no asset has this address").alias("reason"))
+    write_parquet(unusable.unionByName(unknown.join(unusable, "href", "left_anti")), os.path.join(out, "set_aside"))
+    return write_parquet(assets.join(features, "href").select(
+        "item_id", "asset_key", "position", "name", "geometry_type", "lon_min", "lat_min", "lon_max", "lat_max"), os.path.join(out, "features"))

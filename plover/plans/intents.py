@@ -1,24 +1,32 @@
-"""Intent matching and linear-head jobs over the ``embeddings`` table.
+"""Intent jobs over the ``embeddings`` and ``intent_examples`` tables.
 
 Each row is a sentence embedding (64 floats) with an intent label. Intents
 are matched by cosine similarity to per-label centroids, or by a softmax
-classifier trained on the frozen embeddings.
+classifier trained on the frozen embeddings. Example questions train a text
+classifier that answers from stored replies.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plover.functions.parsing import normalize_label
 from plover.operators import embeddings as E
 from plover.operators import metrics as M
 from plover.operators.models import sized_for_training
+from plover.operators.ranking import broadcast_if_small
 from plover.operators.sampling import stratified_split
+from plover.operators.text import TOKEN_PATTERN
+from plover.plans.reports import class_number, prediction_columns, store_predictions
 from plover.session import scratch_dir
+from plover.sources.json import read_json_upload
 from plover.sources.tables import read_table, write_parquet
 
 SEED = 42
@@ -129,6 +137,50 @@ def linear_head(spark: SparkSession, root: str, out_dir: str | None = None, seed
     return preds
 
 
+def ingest_examples(spark: SparkSession, paths: str | list[str], out_dir: str | None = None) -> DataFrame:
+    """Labelled example questions from JSON uploads, written row by row or column by column.
+
+    Rows without text or intent are left out; intents lose outer white space
+    and capitals. The clean table is written to ``out_dir`` and returned.
+    """
+    rows = read_json_upload(spark, paths, required=["text", "intent"], optional=["example_id", "answer"])
+    clean = rows.where(F.col("text").isNotNull() & F.col("intent").isNotNull()).select(
+        "form", F.col("example_id").cast("long").alias("example_id"), "text", normalize_label("intent").alias("intent"), "answer")
+    return write_parquet(clean, out_dir or scratch_dir(spark, "intent-examples"))
+
+
+def answer_book(examples: DataFrame) -> DataFrame:
+    """The stored answer of each intent: the non-null one with the smallest example id, else an empty text."""
+    return examples.groupBy("intent").agg(F.coalesce(F.min_by("answer", F.when(F.col("answer").isNotNull(), F.col("example_id"))), F.lit("")).alias("answer"))
+
+
+def intent_reply_job(spark: SparkSession, root: str, out_dir: str | None = None, seed: int = SEED, test_size: float = 0.2) -> DataFrame:
+    """Learn intents from example questions and answer held-out questions from the answer book.
+
+    Writes the ``answer_book``, ``predictions``, ``confusion_matrix``,
+    ``classification_report`` and the fitted ``model`` (text to intent) below
+    ``out_dir``. Returns ``example_id, actual, predicted, prob, answer``.
+    """
+    out = out_dir or scratch_dir(spark, "intent-reply")
+    examples = read_table(spark, root, "intent_examples").where(F.col("text").isNotNull() & F.col("intent").isNotNull())
+    examples = examples.withColumn("intent", normalize_label("intent"))
+    book = write_parquet(answer_book(examples), os.path.join(out, "answer_book"))
+    split = stratified_split(examples.select("example_id", "text", "intent"), "example_id", "intent", test_size, seed)
+    split = write_parquet(split, os.path.join(out, "split"))
+    train, test = split.where("split = 'train'"), split.where("split = 'test'")
+    labels = [r.intent for r in train.select("intent").distinct().orderBy("intent").collect()]
+    # Hashed words need no vocabulary on the driver, whatever the number of examples.
+    train_x, n = sized_for_training(train.withColumn("class", class_number(labels, "intent")))
+    words = RegexTokenizer(inputCol="text", outputCol="words", gaps=False, pattern=TOKEN_PATTERN)
+    model = Pipeline(stages=[words, HashingTF(inputCol="words", outputCol="counts", numFeatures=1 << 14), IDF(inputCol="counts", outputCol="features"),
+                             LogisticRegression(family="multinomial", labelCol="class", maxIter=100, regParam=1.0 / max(1, n), standardization=False)]).fit(train_x)
+    train_x.unpersist()
+    model.write().overwrite().save(os.path.join(out, "model"))
+    scored = model.transform(test).select("example_id", F.col("intent").alias("actual"), *prediction_columns(labels))
+    return store_predictions(scored.join(broadcast_if_small(book.withColumnRenamed("intent", "predicted")), "predicted")
+                                   .select("example_id", "actual", "predicted", "prob", "answer"), out)
+
+
 EMBEDDING_CONFUSION_MATRIX_SQL = f"""
 WITH {_SCORES_SQL},
 pr AS (SELECT vec_id, label AS predicted FROM p WHERE rank = 1),

@@ -7,12 +7,15 @@ serve as independent checks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.operators import panel as P
+from plover.operators.cleaning import to_panel
 from plover.session import scratch_dir
-from plover.sources.tables import read_table, write_parquet
+from plover.sources.tables import read_table, require_columns, write_parquet
 
 DEFAULT_INDICATOR = "IX.POV.00000"
 DEFAULT_PRESETS = ["G7", "BRICS"]
@@ -52,6 +55,31 @@ def panel_ingest(spark: SparkSession, root: str, out_dir: str | None = None) ->
 PANEL_INGEST_SQL = CLEAN_PANEL_SQL
 
 
+def import_external(external: DataFrame, fallback: Callable[[], DataFrame], country: str, year: str, value: str, indicator: str) -> DataFrame:
+    """Map three columns of a foreign table onto the panel, under one indicator name.
+
+    Rows without a whole-numbered year are left out, all others are kept. When
+    none is left, the result is ``fallback()``. A column that the table lacks
+    raises ``ValueError``.
+    """
+    require_columns(external, [country, year, value])
+    mapped = to_panel(external, country, year, value, indicator)
+    return fallback() if mapped.isEmpty() else mapped
+
+
+def panel_external_import(spark: SparkSession, root: str, country: str = "country", year: str = "year", value: str = "co2",
+                          indicator: str = "external_indicator") -> DataFrame:
+    """Energy and emissions table as an external indicator; the indicator panel when it has no usable row."""
+    return import_external(read_table(spark, root, "energy_emissions"), lambda: panel_ingest(spark, root).select(*P.PANEL_COLUMNS),
+                           country, year, value, indicator)
+
+
+PANEL_EXTERNAL_IMPORT_SQL = """
+SELECT country, year, 'external_indicator' AS indicator, CASE WHEN isnan(co2) THEN NULL ELSE co2 END AS value
+FROM energy_emissions WHERE year IS NOT NULL
+"""
+
+
 def indicator_series_filter(spark: SparkSession, root: str, indicator: str = DEFAULT_INDICATOR,
                             countries: list[str] | None = None, year_min: int | None = 2000,
                             year_max: int | None = 2020) -> DataFrame:

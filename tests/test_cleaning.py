@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from plover.functions import scalar
 from plover.operators import cleaning as C
 from plover.sources.tables import first_non_empty, read_any
@@ -20,12 +22,15 @@ def test_to_panel_and_coercions(spark):
     assert [r.d is None for r in C.coerce_datetime(dates, ["d"]).collect()] == [False, True]
 
 
-def test_feature_roles_and_series(spark):
+def test_series_columns_by_name_or_place(spark):
     df = spark.createDataFrame([(1, 2.0, "a", 0, "2024-01-01", 3.0)],
                                "Id long, x double, c string, target int, Date string, Sales double")
-    assert C.feature_roles(df, "target", exclude=["Id", "Date", "Sales"]) == (["x"], ["c"])
     s = C.to_series(df.select("Date", "Sales"))
     assert s.columns == ["ds", "y"] and s.count() == 1
+    typed = spark.createDataFrame([("2024-01-01", "5", "2"), (None, "6", "2"), ("2024-01-03", None, "2")], "day string, amount string, note string")
+    assert [tuple(map(str, r)) for r in C.to_series(typed).collect()] == [("2024-01-01", "5.0")]
+    with pytest.raises(Exception, match="unreadable date in column day: soon"):
+        C.to_series(spark.createDataFrame([("soon", "1")], "day string, amount string")).collect()
 
 
 def test_sort_preview_and_drop(spark):
@@ -54,7 +59,6 @@ def test_scalar_helpers(spark):
 
 
 def test_csv_ingest_tokens_and_missing_column(spark, tmp_path):
-    import pytest
     from pyspark.sql import types as T
 
     from plover.sources.csv import load_csv

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,13 +53,25 @@ def test_window_forecast_beats_previous_value(spark, data_root):
     assert model < base
 
 
-def test_additive_beats_seasonal_naive(spark, data_root):
+def test_additive_beats_last_week(spark, data_root):
+    """Over held-out days with sales, the forecast errs by less than repeating the last week of training."""
     root = os.path.join(data_root, "sf0.01")
-    preds = series.sales_additive_forecast(spark, root)
-    model = M.regression_metrics(preds, "y_true", "y_hat").collect()[0].mape
-    rows = series.seasonal_naive_backtest(spark, root, test_size=60, min_rows=120).toPandas()
-    pooled = (rows.mape * rows.n_test).sum() / rows.n_test.sum()
-    assert model <= pooled
+    preds = series.sales_additive_forecast(spark, root).toPandas().sort_values(["series_id", "ds"])
+    rows = series.sales(spark, root).toPandas().sort_values("ds").groupby("series_id").y
+    naive = {key: np.resize(y.to_numpy()[-67:-60], 60) for key, y in rows if len(y) >= 120}
+    assert preds.groupby("series_id").size().to_dict() == dict.fromkeys(naive, 60)
+    preds["last_week"] = np.concatenate([naive[key] for key in preds.series_id.unique()])
+    sold = preds[preds.y_true != 0]
+    errors = [((sold.y_true - sold[c]).abs() / sold.y_true.abs()).mean() for c in ("y_hat", "last_week")]
+    assert errors[0] <= errors[1]
+
+
+def test_days_without_sales_do_not_bend_the_fit():
+    days = pd.date_range("2024-01-01", periods=400)
+    y = np.full(400, 200.0)
+    y[::9] = 0.0
+    out = FC.additive_forecast(60)(("a",), pd.DataFrame({"ds": days, "y": y}))
+    assert np.allclose(out.y_hat, 200.0, rtol=0.01) and len(out) == 60
 
 
 def _simulate(n, phi, theta, big_theta, seed=3):
