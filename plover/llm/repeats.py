@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import plover
-from plover.llm.suffixes import repeats_previous, suffix_array
+from plover.llm.suffixes import common_prefixes, suffix_array
 from plover.llm.wordtable import small_batches
 from plover.session import ship_code
 
@@ -105,7 +105,7 @@ def _anchors(buckets: int):
 
 
 def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Starts, by document, of the segments whose anchor occurs at least twice in the corpus, with ``MARK`` if it is common."""
+    """Starts of the segments whose anchor occurs at least twice in the corpus, with ``MARK`` if it is common."""
     parts = []
     for batch in batches:
         for anchors, starts, owners, docs, digests in zip(*(c.to_pylist() for c in batch.columns[1:])):
@@ -121,14 +121,9 @@ def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         starts[order[counts >= COMMON]] |= MARK
         order = order[counts > 1]
         order = order[np.lexsort((digests[order], docs[order]))]
-        docs, digests, starts = docs[order], digests[order], starts[order]
-        cuts = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (digests[1:] != digests[:-1]))[:len(docs)])
-        for i in range(0, len(cuts), 20_000):
-            some = cuts[i:i + 20_000]
-            ends = np.append(cuts, len(docs))[i + 1:i + 1 + len(some)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[some]), pa.array(digests[some]), pa.array([starts[a:b].tobytes() for a, b in zip(some, ends)], pa.binary())],
-                names=["doc", "digest", "starts"])
+        for i in range(0, len(order), 100_000):
+            some = order[i:i + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (docs[some], digests[some], starts[some].view("<i4"))], names=["doc", "digest", "start"])
 
 
 class Earliest:
@@ -185,7 +180,7 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for doc, digest, text, found in zip(*(c.to_pylist() for c in batch.columns)):
             data = text.encode("utf-8")
             anchors, starts, counts = segments(np.frombuffer(data, np.uint8))
-            found = np.frombuffer(b"".join(found), "<u4")
+            found = np.array(found, "<i4").view("<u4")
             wanted = np.isin(starts, found & ~MARK)
             common = np.isin(starts[wanted], found[found >= MARK] & ~MARK)
             for anchor, start, count, many in zip(anchors[wanted].view(np.int64).tolist(), starts[wanted].tolist(),
@@ -222,7 +217,7 @@ def repeated_windows(docs: np.ndarray, digests: np.ndarray, starts: np.ndarray,
     valid = place + LENGTH <= ends[segment]
     suffixes = suffix_array(data, LENGTH)
     suffixes = suffixes[valid[suffixes]]
-    same = repeats_previous(data, suffixes, LENGTH)[suffixes]
+    same = common_prefixes(data, suffixes, LENGTH)[suffixes] == LENGTH
     heads = np.flatnonzero(~same)
     earliest = np.minimum.reduceat(suffixes, heads)
     repeat = np.zeros(len(data) + 1, bool)
@@ -305,8 +300,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     doc_id = F.col("doc_id").cast("long")
     packed = (docs.where(F.octet_length("text") >= LENGTH).select(doc_id.alias("doc"), F.xxhash64("text").alias("digest"), "text")
                   .mapInArrow(_anchors(4 * parts), "bucket int, anchors binary, starts binary, owners binary, docs binary, digests binary"))
-    shared = (packed.repartition(parts, "bucket").mapInArrow(_repeated_anchors, "doc long, digest long, starts binary")
-                    .groupBy("doc", "digest").agg(F.collect_list("starts").alias("found")))
+    shared = (packed.repartition(parts, "bucket").mapInArrow(_repeated_anchors, "doc long, digest long, start int")
+                    .groupBy("doc", "digest").agg(F.collect_list("start").alias("found")))
     # Both joins read these same columns, so Spark shuffles the texts once.
     keyed = docs.select(F.coalesce(doc_id, F.lit(NO_ID)).alias("doc"), F.xxhash64("text").alias("digest"), "text")
     spans = (keyed.join(shared, ["doc", "digest"]).select("doc", "digest", "text", "found")

@@ -92,8 +92,8 @@ def _induce(text: np.ndarray, small: np.ndarray, leftmost: np.ndarray) -> np.nda
     return order
 
 
-def repeats_previous(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
-    """For each suffix start in text order: whether it shares ``depth`` bytes with the one before it in ``order``.
+def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
+    """For each suffix start in text order: the bytes it shares with the suffix before it in ``order``, counted up to ``depth``.
 
     ``depth`` is at least 8, and all of ``order`` have as many bytes left.
     """
@@ -101,10 +101,13 @@ def repeats_previous(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndar
     packed = np.zeros(len(words), np.uint64)
     for i in range(8):
         packed = packed << np.uint64(8) | words[:, i]
-    out = np.zeros(len(data), bool)
+    sizes = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
+    out = np.zeros(len(data), np.int64)
     left, right = order[:-1], order[1:]
     for offset in [*range(0, depth - 7, 8), depth - 8]:
-        same = packed[left + offset] == packed[right + offset]
-        left, right = left[same], right[same]
-    out[right] = True
+        differs = packed[left + offset] ^ packed[right + offset]
+        ends = differs != 0
+        out[right[ends]] = offset + 8 - np.searchsorted(sizes, differs[ends], side="right")
+        left, right = left[~ends], right[~ends]
+    out[right] = depth
     return out

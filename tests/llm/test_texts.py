@@ -312,3 +312,13 @@ def test_redaction_of_very_long_texts(spark):
     clean = pii.redact(texts(spark, [(1, text), (2, "x" * 4095 + " a@b.org"), (3, None)])).orderBy("doc_id").collect()
     assert clean[0].text == "<EMAIL> or <IP> " * 8_000
     assert clean[1].text in ("x" * 4095 + " <EMAIL>",) and clean[2].text is None
+
+
+def test_common_prefixes():
+    rng = random.Random(8)
+    data = bytes(rng.choices(b"ab", [9, 1], k=600))
+    order = suffixes.suffix_array(np.frombuffer(data, np.uint8), 20)
+    order = order[order <= len(data) - 20]
+    found = suffixes.common_prefixes(np.frombuffer(data, np.uint8), order, 20)
+    for before, start in zip(order.tolist(), order[1:].tolist()):
+        assert found[start] == len(os.path.commonprefix([data[before:before + 20], data[start:start + 20]]))
