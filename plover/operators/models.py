@@ -56,9 +56,9 @@ def logistic(n_rows: int, c: float = 1.0, max_iter: int = 200, features: str = "
 
 def forest_classifier(n_trees: int = 300, features: str = "features", label: str = "label",
                       seed: int = 42) -> RandomForestClassifier:
-    """Random forest of deep trees with square-root feature sampling (MLlib caps depth at 30)."""
-    return RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=n_trees, maxDepth=30,
-                                  featureSubsetStrategy="sqrt", seed=seed, minInstancesPerNode=1,
+    """Random forest with square-root feature sampling; its size does not grow with the rows."""
+    return RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=n_trees, maxDepth=12,
+                                  featureSubsetStrategy="sqrt", seed=seed, minInstancesPerNode=20,
                                   maxMemoryInMB=512, cacheNodeIds=True, checkpointInterval=10)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plover.operators import geo
 from plover.sources.tables import read_table
@@ -52,3 +53,21 @@ SELECT coalesce(median(lat), 20.0) AS lat, coalesce(median(lon), 0.0) AS lon,
 def outbreak_map_center_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median centre of the default map layer, rank error under 1%."""
     return geo.map_center_approx(outbreak_map_layer(spark, root))
+
+
+def outbreak_fatality_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Reports, cases, deaths and case-fatality rate of each disease and year; repeated rows count once."""
+    rows = read_table(spark, root, "outbreaks").distinct()
+    both = F.col("cases").isNotNull() & F.col("deaths").isNotNull()
+    known = lambda c: F.sum(F.when(both, F.col(c))).cast("double")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+    return rows.groupBy("year", "disease").agg(F.count(F.lit(1)).alias("reports"), total("cases"), total("deaths"),
+                                               (100 * F.try_divide(known("deaths"), known("cases"))).alias("fatality_pct"))
+
+
+OUTBREAK_FATALITY_TIMELINE_SQL = """
+SELECT year, disease, count(*) AS reports, CAST(coalesce(sum(cases), 0) AS BIGINT) AS cases, CAST(coalesce(sum(deaths), 0) AS BIGINT) AS deaths,
+       100.0 * sum(deaths) FILTER (cases IS NOT NULL AND deaths IS NOT NULL)
+             / nullif(sum(cases) FILTER (cases IS NOT NULL AND deaths IS NOT NULL), 0) AS fatality_pct
+FROM (SELECT DISTINCT * FROM outbreaks) GROUP BY year, disease
+"""

@@ -20,6 +20,7 @@ CASES = [
     (energy.energy_decade_means, energy.ENERGY_DECADE_MEANS_SQL),
     (outbreaks.outbreak_map_layer, outbreaks.OUTBREAK_MAP_LAYER_SQL),
     (outbreaks.outbreak_map_center, outbreaks.OUTBREAK_MAP_CENTER_SQL),
+    (outbreaks.outbreak_fatality_timeline, outbreaks.OUTBREAK_FATALITY_TIMELINE_SQL),
     (catalog.catalog_collection_search, catalog.CATALOG_COLLECTION_SEARCH_SQL),
     (catalog.catalog_item_search, catalog.CATALOG_ITEM_SEARCH_SQL),
     (catalog.catalog_asset_listing, catalog.CATALOG_ASSET_LISTING_SQL),

@@ -128,3 +128,18 @@ def test_readmission_models_quality(spark, data_root, tmp_path):
     assert all(r.auc >= 0.58 for r in out.values())
     n = spark.read.parquet(os.path.join(root, "admissions.parquet")).count()
     assert all(r.n_test == math.ceil(0.25 * n) for r in out.values())
+
+
+def test_calibration_runs(spark):
+    rows = [("a", float(i % 3 == 0), i / 100) for i in range(23)] + [("b", 1.0, 0.5)] * 4
+    got = {(r.model, r.decile): r for r in hospital.calibration(spark.createDataFrame(rows, "model string, label double, p double")).collect()}
+    assert [got["a", d].n for d in range(1, 11)] == [3, 3, 3] + [2] * 7 and [d for m, d in sorted(got) if m == "b"] == [1, 2, 3, 4]
+    assert got["a", 1].mean_predicted == pytest.approx(0.01) and got["a", 1].observed_rate == pytest.approx(1 / 3)
+    assert got["a", 10].mean_predicted == pytest.approx(0.215)
+
+
+def test_readmission_calibration(spark, data_root, tmp_path):
+    got = hospital.readmission_calibration(spark, os.path.join(data_root, "sf0.01"), str(tmp_path), n_forest=10, n_boosted=5).toPandas()
+    logistic = got[got.model == "logistic"].sort_values("decile")
+    assert len(got) == 30 and logistic.mean_predicted.is_monotonic_increasing
+    assert (logistic.n * (logistic.mean_predicted - logistic.observed_rate).abs()).sum() / logistic.n.sum() <= 0.07
