@@ -1,9 +1,10 @@
-"""Exact top-k inner products over a vector-approximation scan.
+"""Exact top-k inner products with a vector-approximation table.
 
-Components are integers. Each is also known by a coarse cell of width
-``CELL``. Multiplying a query with the cells alone bounds its score with every
-vector; exact products are taken in the order of that bound, only while the
-bound still reaches the k-th best score found.
+Every vector is stored twice in one Parquet table: exactly, as integers, and
+as cells of one byte a component. The search scans the cells alone. They bound
+each score from below and above, so all but a few vectors drop out unread. The
+exact vectors of the rest are then read in the order of their bounds: first the
+``k`` most promising of each query, then those that can still beat the k-th.
 """
 
 from __future__ import annotations
@@ -17,43 +18,11 @@ from pyspark.sql import functions as F
 
 import plover
 from plover.session import scratch_dir, ship_code
+from plover.sources.tables import write_parquet
 
-CELL = 32
 SCALE = 1024
-
-
-class Best:
-    """The best ``k`` rows found for one query; ties go to the smaller id."""
-
-    def __init__(self, k: int):
-        self.k = k
-        self.scores, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def least(self) -> float:
-        return self.scores[-1] if len(self.scores) == self.k else -np.inf
-
-    def add(self, scores: np.ndarray, ids: np.ndarray) -> None:
-        scores, ids = np.concatenate([self.scores, scores]), np.concatenate([self.ids, ids])
-        order = np.lexsort((ids, -scores))[:self.k]
-        self.scores, self.ids = scores[order], ids[order]
-
-
-def scan(best: list[Best], queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray) -> None:
-    """Take the rows of ``vectors`` into the best of every query but rows with the query's own id."""
-    middle = np.floor_divide(vectors, CELL) * CELL + (CELL - 1) / 2
-    estimate = queries @ middle.T
-    slack = np.abs(queries).sum(axis=1) * (CELL - 1) / 2
-    for found, query, own, about, error in zip(best, queries, query_ids, estimate, slack):
-        upper = about + error
-        order = np.flatnonzero((upper >= found.least()) & (ids != own))
-        order = order[np.argsort(-upper[order], kind="stable")]
-        step = 4 * found.k
-        for start in range(0, len(order), step):
-            near = order[start:start + step]
-            near = near[upper[near] >= found.least()]
-            if not len(near):
-                break
-            found.add((vectors[near] @ query).astype(np.int64), ids[near])
+PIECE = 1024
+CANDIDATES = "query long, query_id long, row long, vec_id long, lower double, upper double"
 
 
 def usable(column: str):
@@ -74,49 +43,122 @@ def to_integers(batch: pa.RecordBatch, at: int, width: int, scale: int = SCALE)
     return out
 
 
+def whole_vectors(df: DataFrame, scale: int = SCALE) -> DataFrame:
+    """``vec_id`` and ``vector``, the components as ``floor(scale * x)``, of rows with an id and a usable vector."""
+    return df.where(usable("embedding") & F.col("vec_id").isNotNull()).select(
+        F.col("vec_id").cast("long"), F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
+
+
+def store_cells(vectors: DataFrame, k: int, path: str) -> DataFrame:
+    """Write the search table: ``row, vec_id, vector, width, cells``.
+
+    ``cells`` holds each component divided by the row's ``width``, the least
+    whole number that makes all of them fit in a byte. Of equal vectors the
+    ``k + 1`` smallest ids are stored, each once: they score alike, and one of
+    them may be the query itself, so a later one is never among the best ``k``.
+    Spark applies that limit before the shuffle too, so a very common vector does not
+    fill one task.
+    """
+    copies = Window.partitionBy("vector").orderBy("vec_id")
+    kept = (vectors.withColumns({"_id": F.dense_rank().over(copies), "_rank": F.rank().over(copies), "_row": F.row_number().over(copies)})
+                   .where((F.col("_id") <= k + 1) & (F.col("_row") == F.col("_rank"))).drop("_id", "_rank", "_row"))
+    largest = F.coalesce(F.array_max(F.transform("vector", lambda x: F.abs(x))), F.lit(0))
+    sized = kept.withColumn("width", F.floor(largest / 127) + 1)
+    return write_parquet(sized.select(
+        F.monotonically_increasing_id().alias("row"), "vec_id", "vector", "width",
+        F.transform("vector", lambda x: F.floor(x / F.col("width")).cast("byte")).alias("cells")), path)
+
+
+def score_bounds(queries: np.ndarray, cells: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least and greatest inner product of every query with any vector of the given cells."""
+    reach = (width - 1) / 2
+    about = queries @ (cells * width[:, None] + reach[:, None]).T
+    error = np.outer(np.abs(queries).sum(axis=1), reach)
+    return about - error, about + error
+
+
+def _scan(cells: DataFrame, part: pa.Table, k: int) -> DataFrame:
+    """Rows of ``cells`` that may be among the best ``k`` of a query in ``part``, as far as one task can tell."""
+    length = max([len(v) for v in part["vector"].to_pylist()], default=0)
+    batches = part.to_batches()
+    queries = np.concatenate([to_integers(b, 2, length, 1) for b in batches]) if batches else np.zeros((0, length))
+    shared = cells.sparkSession.sparkContext.broadcast((queries, part["query"].to_numpy(), part["vec_id"].to_numpy()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries, numbers, own = shared.value
+        best = np.full((len(queries), k), -np.inf)
+        held = []
+        for batch in batches:
+            for start in range(0, batch.num_rows, PIECE):
+                piece = batch.slice(start, PIECE)
+                row, ids, width = (piece.column(i).to_numpy() for i in range(3))
+                lower, upper = score_bounds(queries, to_integers(piece, 3, queries.shape[1], 1), width)
+                itself = own[:, None] == ids
+                lower[itself] = upper[itself] = -np.inf
+                best = -np.partition(-np.concatenate([best, lower], axis=1), k - 1, axis=1)[:, :k]
+                q, v = np.nonzero((upper >= best.min(axis=1)[:, None]) & ~itself)
+                held.append((q, row[v], ids[v], lower[q, v], upper[q, v]))
+        least = best.min(axis=1)
+        for q, row, ids, lower, upper in held:
+            able = upper >= least[q]
+            q = q[able]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(a) for a in (numbers[q], own[q], row[able], ids[able], lower[able], upper[able])],
+                names=["query", "query_id", "row", "vec_id", "lower", "upper"])
+
+    return cells.mapInArrow(run, CANDIDATES)
+
+
+def _reaching(rows: DataFrame, score: str, found: DataFrame, bound: str, k: int) -> DataFrame:
+    """The ``found`` rows whose ``bound`` reaches the k-th highest ``score`` of their query in ``rows``."""
+    order = Window.partitionBy("query").orderBy(F.desc(score))
+    least = (rows.withColumn("_turn", F.row_number().over(order)).where(F.col("_turn") <= k)
+                 .groupBy("query").agg(F.min(score).alias("_least"), F.count(F.lit(1)).alias("_n")))
+    return (found.join(least, "query", "left").where((F.coalesce("_n", F.lit(0)) < k) | (F.col(bound) >= F.col("_least")))
+                 .drop("_least", "_n"))
+
+
+def _exact(candidates: DataFrame, asked: DataFrame, table: DataFrame) -> DataFrame:
+    """Candidates with their inner product; a component missing on either side counts as 0."""
+    pairs = (candidates.join(table.select("row", "vector"), "row")
+                       .join(asked.select("query", F.col("vector").alias("_asked")), "query"))
+    products = F.zip_with("vector", "_asked", lambda x, y: F.coalesce(x * y, F.lit(0)))
+    return pairs.select("query", "query_id", "vec_id", F.aggregate(products, F.lit(0).cast("long"), lambda s, x: s + x).alias("score"))
+
+
+def candidates(table: DataFrame, asked: DataFrame, k: int, block: int, folder: str) -> DataFrame:
+    """Pairs of a query and a stored row that the cells alone cannot rule out of the best ``k``.
+
+    Queries go out in blocks of about ``block`` rows; each block scans the
+    cells once and leaves the exact vectors unread.
+    """
+    cells = table.select("row", "vec_id", "width", "cells")
+    blocks = max(1, -(-asked.count() // block))
+    for i in range(blocks):
+        part = asked.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == i).select("query", "vec_id", "vector").toArrow()
+        _scan(cells, part.combine_chunks(), k).write.parquet(f"{folder}/{i}")
+    found = table.sparkSession.read.parquet(*[f"{folder}/{i}" for i in range(blocks)])
+    return _reaching(found, "lower", found, "upper", k)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, block: int = 2048) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product for each row of ``queries``.
 
     Both have ``vec_id`` and ``embedding``. Returns ``query_id, rank, vec_id,
-    score``. Rows with unusable vectors take no part, and rows with a query's
-    own id are no candidates. Queries go out in blocks of about ``block``
-    rows; each block reads all vectors once, and every task returns ``k``
-    rows per query.
+    score``; ties go to the smaller ``vec_id``. Rows without an id or with an
+    unusable vector take no part, and rows with a query's own id are no
+    candidates. Repeated rows count once. Scores must stay below 2**53. An empty table on either side gives no rows.
     """
     spark = vectors.sparkSession
     ship_code(spark, plover)
-    rows = vectors.where(usable("embedding")).select(F.col("vec_id").cast("long"), "embedding")
-    asked = queries.where(usable("embedding") & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), "embedding").distinct()
-    blocks = max(1, -(-asked.count() // block))
     folder = scratch_dir(spark, "nearest")
-    for i in range(blocks):
-        part = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i).toArrow().combine_chunks()
-        _search(rows, part, k).write.parquet(f"{folder}/{i}")
-    found = spark.read.parquet(*[f"{folder}/{i}" for i in range(blocks)])
+    table = store_cells(whole_vectors(vectors), k, f"{folder}/vectors")
+    asked = write_parquet(whole_vectors(queries).distinct().withColumn("query", F.monotonically_increasing_id()), f"{folder}/queries")
+    able = write_parquet(candidates(table, asked, k, block, f"{folder}/bounds"), f"{folder}/candidates")
+    turn = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("upper"), "row"))
+    able = able.withColumn("_first", turn <= k)
+    first = write_parquet(_exact(able.where("_first"), asked, table), f"{folder}/first")
+    rest = _exact(_reaching(first, "score", able.where("NOT _first"), "upper", k), asked, table)
     order = Window.partitionBy("query", "query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (first.unionByName(rest).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
                  .select("query_id", "rank", "vec_id", "score"))
-
-
-def _search(rows: DataFrame, part: pa.Table, k: int) -> DataFrame:
-    width = max([len(v) for v in part["embedding"].to_pylist()], default=0)
-    batches = part.to_batches()
-    queries = np.concatenate([to_integers(b, 1, width) for b in batches]) if batches else np.zeros((0, width))
-    shared = rows.sparkSession.sparkContext.broadcast((queries, part["vec_id"].to_numpy()))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries, query_ids = shared.value
-        best = [Best(k) for _ in query_ids]
-        for batch in batches:
-            for start in range(0, batch.num_rows, 2048):
-                piece = batch.slice(start, 2048)
-                ids = piece.column(0).fill_null(np.iinfo(np.int64).max).to_numpy()
-                scan(best, queries, query_ids, to_integers(piece, 1, queries.shape[1]), ids)
-        count = [len(b.ids) for b in best]
-        flat = lambda arrays: np.concatenate([np.zeros(0, np.int64), *arrays])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(np.arange(len(best)), count).astype(np.int64)),
-             pa.array(np.repeat(query_ids, count).astype(np.int64)), pa.array(flat(b.ids for b in best)),
-             pa.array(flat(b.scores for b in best))], names=["query", "query_id", "vec_id", "score"])
-
-    return rows.mapInArrow(run, "query long, query_id long, vec_id long, score long")
