@@ -1,15 +1,17 @@
 """Incremental jobs over growing feeds with Structured Streaming.
 
-Each job reads a folder of Parquet files as a stream, keeps its state
-(deduplication keys, running aggregates) in the checkpointed state store,
-and writes every micro-batch through ``foreachBatch`` into its own folder
-``batch_id=<n>``, overwriting it. A replayed batch after a restart rewrites
-the same folder, so the sink is idempotent; together with the checkpointed
-source offsets and state this gives exactly-once results across restarts.
-
-Aggregating jobs emit updated keys in ``update`` mode; the current table is
-the latest version of each key (``latest_rows``), which is how an upsert is
-expressed without a transactional table format.
+Each job reads a folder of Parquet files as a stream and keeps its state
+(deduplication keys, running aggregates) in the checkpointed state store.
+
+Aggregating jobs upsert: every micro-batch merges its changed keys with the
+table as the batch before left it. Two folders take turns, so a batch replayed
+after a restart reads the same earlier table and overwrites only its own
+result. With the checkpointed offsets and state this gives exactly-once results
+across restarts, one row per key, and never more than two copies of the table.
+A merge rewrites the table, so large tables want few, large batches.
+
+Scoring only adds rows. Each batch has its own folder ``batch_id=<n>``, which a
+replay overwrites.
 """
 
 from __future__ import annotations
@@ -25,30 +27,48 @@ from pyspark.sql import types as T
 from plover.functions.parsing import parse_day
 
 
-def _batch_writer(table_dir: str):
+def _add_batches(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
     return write
 
 
-def _run(stream: DataFrame, table_dir: str, checkpoint: str, mode: str) -> None:
+def merge_batches(table_dir: str, keys: list[str]):
+    """Writer that upserts each batch by ``keys`` into the table below ``table_dir``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        values = [c for c in batch.columns if c not in keys]
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if batch_id > 0:
+            before = batch.sparkSession.read.parquet(os.path.join(table_dir, f"turn={(batch_id - 1) % 2}"))
+            rows = before.unionByName(rows)
+        merged = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+        (merged.select(*keys, *[F.col("_v")[v].alias(v) for v in values], F.lit(batch_id).cast("long").alias("batch_id"))
+               .write.mode("overwrite").parquet(os.path.join(table_dir, f"turn={batch_id % 2}")))
+    return write
+
+
+def _run(stream: DataFrame, write, checkpoint: str, mode: str) -> None:
     query = (stream.writeStream.outputMode(mode)
-                   .foreachBatch(_batch_writer(table_dir))
+                   .foreachBatch(write)
                    .option("checkpointLocation", checkpoint)
                    .trigger(availableNow=True)
                    .start())
     query.awaitTermination()
 
 
-def latest_rows(spark: SparkSession, table_dir: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Current table: for each key, the row written by the latest batch."""
+def stored_rows(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """All rows stored below ``table_dir``; an empty table before the first batch."""
     try:
-        versions = spark.read.parquet(table_dir)
+        return spark.read.parquet(table_dir)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    picked = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
+
+
+def current_table(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """The upserted table as the latest batch left it."""
+    rows = stored_rows(spark, table_dir, schema)
+    latest = rows.agg(F.max("batch_id")).first()[0]
+    return rows.where(F.col("batch_id") == F.lit(latest)).select(*schema.names)
 
 
 def feed(spark: SparkSession, source_dir: str, schema: T.StructType, pattern: str = "*.parquet",
@@ -73,8 +93,8 @@ def admissions_daily(spark: SparkSession, source: DataFrame, table_dir: str, che
                   .select(parse_day("admit_date").alias("day"))
                   .where(F.col("day").isNotNull())
                   .groupBy("day").agg(F.count(F.lit(1)).alias("admissions")))
-    _run(days, table_dir, checkpoint, "update")
-    return latest_rows(spark, table_dir, ["day"], DAILY_SCHEMA)
+    _run(days, merge_batches(table_dir, ["day"]), checkpoint, "update")
+    return current_table(spark, table_dir, DAILY_SCHEMA)
 
 
 PAIR_SCHEMA = T.StructType([
@@ -94,8 +114,8 @@ def interaction_pairs(spark: SparkSession, source: DataFrame, table_dir: str, ch
         F.count(F.lit(1)).alias("events"), F.min("event_ts").alias("first_event_ts"),
         F.max("event_ts").alias("last_event_ts"),
         F.max(F.coalesce(F.col("value") > 0, F.lit(False))).alias("positive"))
-    _run(pairs, table_dir, checkpoint, "update")
-    return latest_rows(spark, table_dir, ["user_id", "item_id"], PAIR_SCHEMA)
+    _run(pairs, merge_batches(table_dir, ["user_id", "item_id"]), checkpoint, "update")
+    return current_table(spark, table_dir, PAIR_SCHEMA)
 
 
 SCORE_SCHEMA = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("predicted", T.StringType()),
@@ -105,5 +125,7 @@ SCORE_SCHEMA = T.StructType([T.StructField("msg_id", T.LongType()), T.StructFiel
 def message_scores(spark: SparkSession, source: DataFrame, model: PipelineModel, scorer, table_dir: str,
                    checkpoint: str) -> DataFrame:
     """Score each incoming message once with a persisted pipeline model."""
-    _run(scorer(model, source), table_dir, checkpoint, "append")
-    return latest_rows(spark, table_dir, ["msg_id"], SCORE_SCHEMA)
+    _run(scorer(model, source), _add_batches(table_dir), checkpoint, "append")
+    versions = stored_rows(spark, table_dir, SCORE_SCHEMA)
+    picked = versions.groupBy("msg_id").agg(F.max_by(F.struct("predicted", "probabilities"), "batch_id").alias("_v"))
+    return picked.select("msg_id", "_v.predicted", "_v.probabilities")

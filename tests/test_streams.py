@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from plover.plans import hospital, streams
+from plover.streaming import feeds
 from tests.oracle import rows
 
 
@@ -42,6 +43,18 @@ def test_admissions_stream_restart(spark, odd, tmp_path):
     want = (hospital.admissions_with_day(spark, odd).dropDuplicates(["admission_id"])
             .where("day IS NOT NULL").groupBy("day").count().withColumnRenamed("count", "admissions"))
     assert rows(got.toPandas()) == rows(want.toPandas())
+    assert sorted(os.listdir(os.path.join(work, "table"))) == ["turn=0", "turn=1"]
+
+
+def test_replayed_batch_changes_nothing(spark, tmp_path):
+    table, schema = str(tmp_path), "day string, admissions long"
+    write = feeds.merge_batches(table, ["day"])
+    assert feeds.current_table(spark, table, spark.createDataFrame([], schema).schema).isEmpty()
+    batches = [[("a", 1), ("b", 2)], [("b", 3), ("c", None)], [("a", 4)]]
+    for number in (0, 0, 1, 1, 2, 2):
+        write(spark.createDataFrame(batches[number], schema), number)
+    got = feeds.current_table(spark, table, spark.createDataFrame([], schema).schema)
+    assert sorted(map(tuple, got.collect())) == [("a", 4), ("b", 3), ("c", None)]
 
 
 def test_interaction_stream_restart(spark, odd, tmp_path):
