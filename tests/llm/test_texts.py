@@ -276,6 +276,16 @@ def test_copies_do_not_meet_in_one_shard(mark):
     assert sorted((r["doc"], r["start"], r["end"]) for r in sent if not r["bytes"]) == [(i, 0, 400) for i in range(1, 3000)]
 
 
+def test_copies_leave_nothing_to_compare():
+    rng = random.Random(12)
+    text, other = ("".join(rng.choices("abcdefgh", k=2000)) for _ in range(2))
+    docs = pa.RecordBatch.from_arrays([pa.array(range(4)), pa.array([5] * 4), pa.array([text, text, other, text])], names=["doc", "digest", "text"])
+    found = pa.Table.from_batches(repeats._repeated_anchors(repeats._anchors(3)([docs]))).to_pylist()
+    starts = repeats.segments(np.frombuffer(text.encode(), np.uint8))[1].tolist()
+    assert sorted((r["doc"], r["again"]) for r in found) == [(doc, s) for doc in (1, 3) for s in starts]
+    assert all(r["start"] is None for r in found)
+
+
 def test_number_signs_are_no_letters(spark):
     learned = spark.createDataFrame([(i, "the river was cold", "en") for i in range(5)], "doc_id long, text string, lang string")
     docs = texts(spark, [(1, "½"), (2, "② ③ ²"), (3, "the ²")])
