@@ -10,7 +10,7 @@ without internal standardisation and with a free intercept.
 from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 
 
@@ -39,14 +39,6 @@ def boosted_regressor(n_trees: int, depth: int, rate: float, features: str = "fe
                         lossType="squared", seed=seed, maxBins=64, maxMemoryInMB=512, checkpointInterval=10)
 
 
-def forest_regressor(n_trees: int, features: str = "features", label: str = "label",
-                     seed: int = 42) -> RandomForestRegressor:
-    """Random forest regressor considering every feature at each split."""
-    return RandomForestRegressor(featuresCol=features, labelCol=label, numTrees=n_trees, maxDepth=12,
-                                 featureSubsetStrategy="all", seed=seed, bootstrap=True, maxMemoryInMB=512,
-                                 cacheNodeIds=True)
-
-
 def logistic(n_rows: int, c: float = 1.0, max_iter: int = 200, features: str = "features",
              label: str = "label") -> LogisticRegression:
     """L2 logistic regression with inverse strength C on the summed log-loss."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from plover.operators import forecast as FC
 from plover.operators import metrics as M
+from plover.operators.forest import forest_predict
 from plover.plans import series
 from tests.oracle import assert_same
 
@@ -41,6 +42,20 @@ def test_forest_beats_persistence(spark, data_root):
     assert pooled.loc["forest", "n_valid"] == pooled.loc["persistence", "n_valid"]
 
 
+def test_forest_of_one_tree_per_sample():
+    x = np.column_stack([np.arange(200.0), np.ones(200)])
+    y = np.where(x[:, 0] < 100, 5.0, 9.0)
+    assert np.allclose(forest_predict(x, y, np.array([[10.2, 1.0], [190.5, 1.0]]), 20), [5, 9])
+    assert np.allclose(forest_predict(x[:8], np.full(8, 3.0), x, 5), 3)
+
+
+def test_stations_are_fitted_without_driver_side_models(spark, data_root, monkeypatch):
+    from pyspark.ml.regression import RandomForestRegressor
+    monkeypatch.setattr(RandomForestRegressor, "fit", None)
+    out = series.air_quality_next_day(spark, os.path.join(data_root, "sf0.01"), n_trees=2)
+    assert {r.model for r in out.collect()} == {"forest", "persistence"}
+
+
 def test_window_forecast_beats_previous_value(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     preds = series.window_predictions(spark, root)
