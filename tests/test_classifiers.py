@@ -60,6 +60,16 @@ def test_tensors(spark, small):
     assert np.allclose(I.bilinear_resize(flat, 2, 2), flat)
 
 
+def test_pixels_stay_where_they_are_decoded(spark, small):
+    files = spark.read.parquet(f"{small}/images.parquet")
+    described = I.colour_features(files)
+    assert described.columns == ["path", "features"] and described.count() == files.count()
+    for r in described.join(files, "path").limit(20).collect():
+        pixels = I.decode_png(r.content)
+        assert (r.features is None) == (pixels is None)
+        assert pixels is None or np.allclose(r.features, I.colour_shares(pixels[:, :, ::-1].tobytes()))
+
+
 def test_image_classifier(spark, odd, tmp_path):
     got = images.image_classification_job(spark, odd, str(tmp_path)).collect()
     files = {r.path: r.content for r in spark.read.parquet(f"{odd}/images.parquet").collect()}
