@@ -121,3 +121,12 @@ def test_admissions_sarima_job(spark, odd):
     assert (out.groupby("department").size() == 30).all()
     ok = out[out.status == "ok"]
     assert (ok.mean_ci_lower <= ok.forecast).all() and (ok.forecast <= ok.mean_ci_upper).all()
+
+
+def test_sarima_residuals_follow_the_recursion():
+    w = np.random.default_rng(3).normal(size=1500)
+    ar, ma = FC._lag_polys(np.array([0.5, -0.2, 0.4, 0.3, 0.2, -0.98]), (2, 1, 2), (1, 1, 1, 7))
+    want = []
+    for t, u in enumerate(np.convolve(w, ar, mode="valid")):
+        want.append(u - sum(c * want[t - j] for j, c in enumerate(ma) if 0 < j <= t))
+    assert np.allclose(FC._css_residuals(w, ar, ma), want, rtol=1e-10, atol=1e-10)
