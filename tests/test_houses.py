@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from plover.operators import boosting, linear
 from plover.operators import features as FX
@@ -60,6 +61,18 @@ def test_first_split_is_the_best_one():
     assert np.isclose(((y - fitted) ** 2).sum(), min(errors))
 
 
+def test_spread_cells_give_the_same_trees(spark):
+    """Ensembles grown on cells that stay spread over the tasks equal those grown in one task each."""
+    rng = np.random.default_rng(7)
+    rows = [(i % 2, int(a), int(b), float(i % 5 > 0), float(a * 2 + (b == 1) + rng.normal())) for i, (a, b) in enumerate(rng.integers(0, 5, (600, 2)))]
+    rows = spark.createDataFrame(rows, "part int, bin_x int, bin_c int, learned double, label double")
+    fx = FX.TabularModel(["x"], ["c"])
+    table = boosting.cells(rows, ["part", "bin_x", "bin_c"], F.col("learned") == 1, F.col("label"))
+    settings, keys = [(3, 0.3, 2), (55, 0.3, 2), (4, 0.5, 1)], ["part", "bin_x", "bin_c", "n_trees", "learning_rate", "max_depth"]
+    in_task, spread = (boosting.boost(table, fx, settings, "part", limit).toPandas().sort_values(keys).fitted.to_numpy() for limit in (1000, 0))
+    assert len(in_task) > 100 and np.allclose(in_task, spread)
+
+
 def test_feature_edge_rows(spark):
     train = spark.createDataFrame([(1, 1.0, "a"), (2, None, "b"), (3, 3.0, "b"), (4, 5.0, None), (5, 5.0, "a")],
                                   "Id long, x double, c string")
