@@ -9,7 +9,7 @@ without internal standardisation and with a free intercept.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 
@@ -52,12 +52,3 @@ def forest_classifier(n_trees: int = 300, features: str = "features", label: str
     return RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=n_trees, maxDepth=12,
                                   featureSubsetStrategy="sqrt", seed=seed, minInstancesPerNode=20,
                                   maxMemoryInMB=512, cacheNodeIds=True, checkpointInterval=10)
-
-
-def boosted_classifier(n_trees: int = 400, depth: int = 5, rate: float = 0.05, features: str = "features",
-                       label: str = "label", seed: int = 42) -> GBTClassifier:
-    """Boosted trees with 90% row subsampling and 90% features per split."""
-    return GBTClassifier(featuresCol=features, labelCol=label, maxIter=n_trees, maxDepth=depth, stepSize=rate,
-                         subsamplingRate=0.9, featureSubsetStrategy="0.9", seed=seed, maxMemoryInMB=512,
-                         checkpointInterval=10)
-

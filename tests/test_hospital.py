@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plover.operators import allocation, survival, timeseries
+from plover.operators import allocation, boosting, survival, timeseries
 from plover.plans import hospital
 from tests.oracle import assert_same
 
@@ -130,6 +130,18 @@ def test_readmission_models_quality(spark, data_root, tmp_path):
     assert all(r.n_test == math.ceil(0.25 * n) for r in out.values())
 
 
+def test_boosted_risks_are_rates():
+    """Cells of a 0/1 target: fitted log-odds come near each cell's rate, also with rows and columns left out per tree."""
+    codes, n = np.arange(4)[:, None], np.full(4, 1000.0)
+    layout = boosting.Layout([4], [True])
+    for share in (1.0, 0.9):
+        shape = boosting.Shape(0.3, 2, logistic=True, share=share)
+        part = boosting.Share((), 0, shape, layout.combine(codes), n, n * [0.1, 0.7, 0.3, 0.5], n, n * [0.1, 0.7, 0.3, 0.5])
+        grown = boosting.grow_side_by_side(boosting.InTask([part]), layout, {(): shape}, {(): 60})[()]
+        fitted = grown.fitted(layout, part.codes, [60])[60]
+        assert 1 / (1 + np.exp(-fitted)) == pytest.approx([0.1, 0.7, 0.3, 0.5], abs=0.02)
+
+
 def test_calibration_runs(spark):
     rows = [("a", float(i % 3 == 0), i / 100) for i in range(23)] + [("b", 1.0, 0.5)] * 4
     got = {(r.model, r.decile): r for r in hospital.calibration(spark.createDataFrame(rows, "model string, label double, p double")).collect()}
