@@ -73,6 +73,18 @@ def test_spread_cells_give_the_same_trees(spark):
     assert len(in_task) > 100 and np.allclose(in_task, spread)
 
 
+def test_equal_splits_go_to_the_first_column():
+    """Of two features that part the rows alike, the first is split at, in whatever order the rows are added up."""
+    rng = np.random.default_rng(8)
+    codes = np.repeat(rng.integers(0, 4, (300, 1)), 2, axis=1)
+    y, layout = rng.normal(size=300), boosting.Layout([4, 4], [True, True])
+    for _ in range(20):
+        order = rng.permutation(300)
+        sums = layout.sums(layout.combine(codes[order]), np.zeros(300, np.int64), 1, (np.ones(300), y[order]))
+        sums[1, 0, :4] *= 1 - 1e-15
+        assert 0 <= layout.split(sums, np.ones(8, bool))[0][0] < 4
+
+
 def test_feature_edge_rows(spark):
     train = spark.createDataFrame([(1, 1.0, "a"), (2, None, "b"), (3, 3.0, "b"), (4, 5.0, None), (5, 5.0, "a")],
                                   "Id long, x double, c string")
