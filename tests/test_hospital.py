@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plover.operators import allocation, boosting, survival, timeseries
+from plover.operators import allocation, binned_forest, boosting, features, survival, timeseries
 from plover.plans import hospital
 from tests.oracle import assert_same
 
@@ -142,6 +142,29 @@ def test_boosted_risks_are_rates():
         assert 1 / (1 + np.exp(-fitted)) == pytest.approx([0.1, 0.7, 0.3, 0.5], abs=0.02)
 
 
+def test_forest_grows_on_counted_rows(spark, tmp_path):
+    """Risks come near each cell's rate, and are the same whatever the order of the cells."""
+    rates = {(a, b): 0.1 + 0.2 * a + (0.3 if b == 2 else 0.0) for a in range(3) for b in range(1, 4)}
+    cells = [(a, b, 1000, 1000.0 * rate, 1) for (a, b), rate in rates.items()] + [(0, 0, 0, 0.0, 5)]
+    fx = features.TabularModel(["age"], ["ward"], levels={"ward": ["x", "y", "z"]})
+    got = []
+    for rows in (cells, cells[::-1]):
+        table = spark.createDataFrame(rows, "bin_age int, bin_ward int, n long, total double, held_n long").repartition(3)
+        trees = binned_forest.grow_forest(table, fx, str(tmp_path / str(len(got))), n_trees=40)
+        assert sorted(r.tree for r in trees.select("tree").collect()) == list(range(40))
+        got.append({(r.bin_age, r.bin_ward): r.p for r in binned_forest.forest_risks(table, fx, trees).collect()})
+    assert got[0] == got[1] and len(got[0]) == 10
+    assert all(got[0][cell] == pytest.approx(rate, abs=0.1) for cell, rate in rates.items())
+
+
+def test_forest_leaves_are_not_small():
+    codes = np.arange(50)[None]
+    layout = boosting.Layout([50], [True], together=1)
+    split, below, value = binned_forest.grow_tree(layout, codes, np.full(50, 3), np.full(50, 3), 12, 20, np.random.default_rng(1))
+    leaves = [binned_forest.tree_values(layout, codes, split, below, np.arange(len(value))) == node for node in np.flatnonzero(split < 0)]
+    assert len(leaves) > 3 and min(leaf.sum() for leaf in leaves) >= 2
+
+
 def test_calibration_runs(spark):
     rows = [("a", float(i % 3 == 0), i / 100) for i in range(23)] + [("b", 1.0, 0.5)] * 4
     got = {(r.model, r.decile): r for r in hospital.calibration(spark.createDataFrame(rows, "model string, label double, p double")).collect()}
