@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ MARK = "▁"
 WORD_START = re.compile(r"(?<=[^ ]) ")
 #: Characters of words that a table holds before it starts anew.
 TABLE_CHARACTERS = 10_000_000
+#: Characters of texts whose new words are segmented in one call.
+CHARACTERS_TOGETHER = 1_000_000
 #: Is changed by any normalisation of the text that would act across words or drop characters.
 PROBE = "  a   é é ½　Å\tb \n "
 
@@ -66,22 +69,36 @@ class PieceTable:
         """Segment words that are not in the table."""
         new = [word for word in dict.fromkeys(words) if word not in self.ids]
         coded = [ids or [self.mark] for ids in self.processor.encode(new, num_threads=1)] if new else []
-        self.ids.update((word, np.array(ids, "<u4").tobytes()) for word, ids in zip(new, coded))
+        packed = np.fromiter(chain.from_iterable(coded), "<u4").tobytes()
+        ends = accumulate((4 * len(ids) for ids in coded), initial=0)
+        self.ids.update((word, packed[a:b]) for word, (a, b) in zip(new, pairwise(ends)))
         self.texts.update(zip(new, self.processor.decode(coded, num_threads=1) if new else []))
         self.characters += sum(map(len, new))
 
-    def round_trip(self, text: str | None) -> tuple[bytes, str]:
-        """Ids of a whole text and the text that they decode to; both are empty for null and empty texts."""
-        if not text:
-            return b"", ""
+    def round_trips(self, texts: list[str | None]) -> Iterator[tuple[bytes, str]]:
+        """Ids of whole texts and the texts that they decode to; both are empty for null and empty texts.
+
+        New words of several texts are segmented together, as each call of the model takes a while.
+        """
+        held, size = [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text or "")
+            if size >= CHARACTERS_TOGETHER:
+                yield from self._look_up(held)
+                held, size = [], 0
+        yield from self._look_up(held)
+
+    def _look_up(self, texts: list[str | None]) -> Iterator[tuple[bytes, str]]:
         if self.characters > TABLE_CHARACTERS:
             self.restart()
-        words = marked_words(text)
-        found = list(map(self.ids.get, words))
-        if None in found:
-            self.learn([word for word, ids in zip(words, found) if ids is None])
-            found = map(self.ids.__getitem__, words)
-        return b"".join(found), " ".join(map(self.texts.__getitem__, words))
+        cut = [marked_words(text) if text else [] for text in texts]
+        found = [list(map(self.ids.get, words)) for words in cut]
+        self.learn([word for words, known in zip(cut, found) if None in known for word, ids in zip(words, known) if ids is None])
+        for words, known in zip(cut, found):
+            if None in known:
+                known = map(self.ids.__getitem__, words)
+            yield b"".join(known), " ".join(map(self.texts.__getitem__, words))
 
 
 def encode(docs: DataFrame, model_path: str, text_col: str = "text", out: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -102,7 +119,7 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", out: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = kept((key, "pieces"), lambda: PieceTable(shared.value))
         for batch in small_batches(batches):
-            ids, texts = zip(*map(table.round_trip, batch.column(text_at).to_pylist()))
+            ids, texts = zip(*table.round_trips(batch.column(text_at).to_pylist()))
             ends = np.cumsum([0, *map(len, ids)]) // 4
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists, pa.array(texts, pa.string())], names=schema.names)

@@ -35,3 +35,19 @@ def test_job_digests(spark, odd):
         ids = library.encode(r.text or "")
         want.append((r.doc_id, len(ids), sha(",".join(map(str, ids))), sha(library.decode(ids))))
     assert sorted(map(tuple, jobs.piece_round_trip(spark, odd).collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_texts_share_calls_of_the_model(monkeypatch):
+    """New words of many texts are segmented in one call, those of long texts in some more."""
+    with open(jobs.tokenizer_path(file=jobs.PIECE_FILE), "rb") as file:
+        table = pieces.PieceTable(file.read())
+    calls, learn = [], table.learn
+    monkeypatch.setattr(table, "learn", lambda words: (calls.append(len(words)), learn(words)))
+    texts = [f"word{i} and word{i + 1}" for i in range(200)] + [None, ""]
+    want = [(table.processor.encode(t or ""), t or "") for t in texts]
+    for limit, most in ((1_000_000, 1), (1000, 10)):
+        monkeypatch.setattr(pieces, "CHARACTERS_TOGETHER", limit)
+        table.restart()
+        got = [([int.from_bytes(ids[i:i + 4], "little") for i in range(0, len(ids), 4)], text) for ids, text in table.round_trips(texts)]
+        assert got == want and sum(map(bool, calls)) <= most
+        calls.clear()
